@@ -125,7 +125,7 @@ def column_profile(df: DataFrame, sentinel: str = "S/D") -> DataFrame:
     # aggregate per column, so no column's values have to meet in a single task.
     long = df.select(F.inline(F.array(*[
         F.struct(F.lit(f.name).alias("c"), F.col(f.name).cast("string").alias("v")) for f in df.schema.fields])))
-    dist = {row["c"]: row["d"] for row in long.where(F.col("v").isNotNull()).groupBy("c", "v").agg()
+    dist = {row["c"]: row["d"] for row in long.where(F.col("v").isNotNull()).distinct()
             .groupBy("c").agg(F.count("*").alias("d")).collect()}
     rows = [
         (f.name, f.dataType.simpleString(), int(r[f"{f.name}__nn"]),
