@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -18,13 +19,18 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _round(x: float, digits: int) -> float:
+    """Round to `digits` significant digits (so large and tiny values compare alike)."""
+    return float(f"{x:.{digits}g}") if x else 0.0
+
+
 def _norm(v, digits):
     if v is None:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, digits)
+        return _round(v, digits)
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -37,20 +43,22 @@ def _norm(v, digits):
     if hasattr(v, "item"):
         v = v.item()
         if isinstance(v, float):
-            return round(v, digits)
+            return _round(v, digits)
     if type(v).__name__ == "Decimal":
-        return round(float(v), digits)
+        return _round(float(v), digits)
     if isinstance(v, pd.Timestamp):
-        return v.date() if v == v.normalize() else v.to_pydatetime()
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime) and v.time() == dt.time(0):
+        return v.date()
     return v
 
 
-def rows(pdf: pd.DataFrame, columns: list[str], digits: int = 6) -> list[tuple]:
+def rows(pdf: pd.DataFrame, columns: list[str], digits: int = 10) -> list[tuple]:
     out = [tuple(_norm(r[c], digits) for c in columns) for _, r in pdf.iterrows()]
     return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
 
 
-def assert_same(spark_df, expected: pd.DataFrame, digits: int = 6):
+def assert_same(spark_df, expected: pd.DataFrame, digits: int = 10):
     cols = spark_df.columns
     got = spark_df.toPandas()
     assert list(expected.columns) == cols, (list(expected.columns), cols)
