@@ -40,7 +40,8 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
     out = local.join(F.broadcast(offsets), "__pid").withColumn(rank_col, F.col("__off") + F.col("__r"))
     for name in running:
         out = out.withColumn(name, F.coalesce(F.col(f"__o_{name}"), F.lit(0)) + F.col(f"__c_{name}"))
-    return out.drop(*[c for c in out.columns if c.startswith("__")])
+    keep = {rank_col, *running}
+    return out.drop(*[c for c in out.columns if c.startswith("__") and c not in keep])
 
 
 def top_k_per_group(df: DataFrame, by: list[str], order: list[Column], k: int,
