@@ -18,9 +18,10 @@ def parse_json(col: Column | str) -> Column:
     return F.try_parse_json(F.col(col) if isinstance(col, str) else col)
 
 
-def is_object(v: Column) -> Column:
-    """True when the variant holds a JSON object."""
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+def is_object(v: Column, text: Column) -> Column:
+    """True when `text` parsed (`v` is its variant) and is a JSON object: valid JSON whose
+    first non-blank character is '{'. Cheaper than describing the whole parsed value."""
+    return F.coalesce(v.isNotNull() & text.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
 
 
 def number_at(v: Column, path: str, type_: str) -> Column:

@@ -53,3 +53,29 @@ def project(columns: list[str], means: np.ndarray, vecs: np.ndarray, names: list
             expr = expr + t
         out.append(expr.alias(name))
     return out
+
+
+def principal_axes(df: DataFrame, columns: list[str], k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Column means and the top-k unit eigenvectors of the sample covariance (signed so the
+    largest-magnitude loading is positive), from MLlib's distributed covariance."""
+    from pyspark.ml.feature import PCA, VectorAssembler
+
+    vec = VectorAssembler(inputCols=columns, outputCol="__v").transform(
+        df.select(*[F.col(c).cast("double").alias(c) for c in columns]).na.drop())
+    model = PCA(k=k, inputCol="__v", outputCol="__p").fit(vec)
+    vecs = model.pc.toArray().copy()
+    for j in range(vecs.shape[1]):
+        if vecs[np.argmax(np.abs(vecs[:, j])), j] < 0:
+            vecs[:, j] = -vecs[:, j]
+    means = np.array(vec.agg(*[F.avg(c) for c in columns]).first(), dtype=float)
+    return means, vecs
+
+
+def correlation_matrix(df: DataFrame, columns: list[str]) -> np.ndarray:
+    """Pearson correlation matrix (NaN where a column is constant) via MLlib."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    vec = VectorAssembler(inputCols=columns, outputCol="__v").transform(
+        df.select(*[F.col(c).cast("double").alias(c) for c in columns]).na.drop())
+    return Correlation.corr(vec, "__v", "pearson").first()[0].toArray()

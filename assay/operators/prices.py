@@ -24,17 +24,18 @@ SNAPSHOT_SCHEMA = ("file_name string, coin_id string, request_date string, lande
 
 def parse_snapshots(raw: DataFrame) -> DataFrame:
     """One row per landed snapshot with day, USD price, market cap and the first failed check."""
-    v = parse_json("payload")
-    day = strict_date("request_date", "yyyy-MM-dd")
-    price = F.when(is_object(v), number_at(v, PRICE_PATH, PRICE_TYPE))
+    parsed = raw.select("file_name", "coin_id", "request_date", "landed_at", "payload",
+                        parse_json("payload").alias("v"),
+                        strict_date("request_date", "yyyy-MM-dd").alias("day"))
+    obj = is_object(F.col("v"), F.col("payload"))
+    typed = parsed.select(
+        "file_name", "coin_id", "request_date", "landed_at", "payload", "day", obj.alias("is_object"),
+        F.when(obj, number_at(F.col("v"), PRICE_PATH, PRICE_TYPE)).alias("price"),
+        F.when(obj, number_at(F.col("v"), CAP_PATH, CAP_TYPE)).alias("market_cap"))
     reason = (F.when(F.col("day").isNull(), F.lit("bad_date"))
-              .when(~is_object(F.col("v")), F.lit("bad_json"))
+              .when(~F.col("is_object"), F.lit("bad_json"))
               .when(F.col("price").isNull(), F.lit("no_price")))
-    return (raw.select("file_name", "coin_id", "request_date", "landed_at", "payload", v.alias("v"),
-                       day.alias("day"), price.alias("price"))
-            .withColumn("market_cap", F.when(is_object(F.col("v")), number_at(F.col("v"), CAP_PATH, CAP_TYPE)))
-            .withColumn("reject_reason", reason)
-            .drop("v"))
+    return typed.withColumn("reject_reason", reason).drop("is_object")
 
 
 def latest_per_day(valid: DataFrame) -> DataFrame:

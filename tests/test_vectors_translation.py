@@ -72,9 +72,35 @@ def test_projection(spark, sf001, vecs):
 
 
 def test_word2vec(spark, sf001):
+    from collections import Counter
+
+    from assay.plans.verse import page_text, token_chunks
     got = vc.word2vec_training(spark, sf001).toPandas()
     assert (got["count"] >= 3).all() and got.word.is_unique
     assert all(len(v) == 100 and np.all(np.isfinite(v)) for v in got.vector)
+    toks = [list(r.tokens) for r in token_chunks(page_text(spark, sf001)).collect()]
+    counts = Counter(w for t in toks for w in t)
+    assert set(got.word) == {w for w, c in counts.items() if c >= 3}
+    vec = {w: np.asarray(v, dtype=float) for w, v in zip(got.word, got.vector)}
+    co = {}
+    for t in toks:
+        for i, w in enumerate(t):
+            for j in range(max(0, i - 5), min(len(t), i + 6)):
+                if j != i:
+                    co.setdefault(w, Counter())[t[j]] += 1
+
+    def cos(a, b):
+        return float(a @ b / np.linalg.norm(a) / np.linalg.norm(b))
+
+    rng = np.random.default_rng(0)
+    words = sorted(vec)
+    near, rand = [], []
+    for w in words:
+        if counts[w] >= 50:
+            top = [u for u, _ in co[w].most_common(10) if u in vec and u != w][:5]
+            near += [cos(vec[w], vec[u]) for u in top]
+            rand += [cos(vec[w], vec[u]) for u in rng.choice(words, 20)]
+    assert near and np.mean(near) > np.mean(rand)
 
 
 def _words(s, filters):
