@@ -22,3 +22,13 @@ def strict_date(col: Column | str, pattern: str) -> Column:
 def month_start(col: Column | str) -> Column:
     """First day of the date's month, as a date."""
     return F.trunc(F.col(col) if isinstance(col, str) else col, "month")
+
+
+def text_range(col: str, start, end, pattern: str) -> Column:
+    """A Parquet-pushable superset of `strict_date(col, pattern) between start and end`.
+
+    Text that strictly parses has a fixed width of zero-padded digits, so its text order
+    equals date order and a string range keeps every row the exact filter keeps.
+    """
+    fmt = {"yyyy-MM-dd": "%Y-%m-%d", "yyyyMMdd": "%Y%m%d"}[pattern]
+    return F.col(col).between(start.strftime(fmt), end.strftime(fmt))

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assay.functions.dates import strict_date
+from assay.functions.dates import strict_date, text_range
 from assay.operators import quantiles
 from assay.session import read_table, run_folder
 
@@ -85,10 +85,14 @@ def attribute_sales(purchases: DataFrame, offers: DataFrame,
     )
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _inputs(spark: SparkSession, data_dir: str, window_only: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Prepared offers and purchases; `window_only` keeps just the experiment-window purchases,
+    with a string-range predicate the Parquet reader can use to skip row groups."""
     offers = prepare_offers(read_table(spark, data_dir, "promo_offers"))
-    purchases = prepare_purchases(read_table(spark, data_dir, "promo_purchases"))
-    return offers, purchases
+    raw = read_table(spark, data_dir, "promo_purchases")
+    if window_only:
+        raw = raw.where(text_range("order_date", WINDOW_START, WINDOW_END, "yyyyMMdd"))
+    return offers, prepare_purchases(raw)
 
 
 # ---------------------------------------------------------------- measures
@@ -176,25 +180,25 @@ def offer_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_offer_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Experiment-window purchases paired with same-customer, same-SKU offers, flagged."""
-    offers, purchases = _inputs(spark, data_dir)
+    offers, purchases = _inputs(spark, data_dir, window_only=True)
     return attribute_sales(purchases, offers)
 
 
 def redemption_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Simple and real redemption rates per arm and for both arms together."""
-    offers, purchases = _inputs(spark, data_dir)
+    offers, purchases = _inputs(spark, data_dir, window_only=True)
     return redemption_counts(offers, attribute_sales(purchases, offers))
 
 
 def volume_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and total volume of redeemed, qualified and non-redeemed pairs per arm."""
-    offers, purchases = _inputs(spark, data_dir)
+    offers, purchases = _inputs(spark, data_dir, window_only=True)
     return volume_summary(attribute_sales(purchases, offers))
 
 
 def arm_relative_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """(control - personalised) / personalised for every rate and volume metric."""
-    offers, purchases = _inputs(spark, data_dir)
+    offers, purchases = _inputs(spark, data_dir, window_only=True)
     pairs = attribute_sales(purchases, offers).cache()
     rates = redemption_counts(offers, pairs).where(F.col("arm").isNotNull()).select("arm", "simple_rate", "real_rate")
     metrics = rates.join(volume_summary(pairs), "arm")
@@ -218,13 +222,13 @@ def arm_relative_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discount_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arm: mean discount, redeemed volume and volume per discount point."""
-    offers, purchases = _inputs(spark, data_dir)
+    offers, purchases = _inputs(spark, data_dir, window_only=True)
     return efficiency_summary(attribute_sales(purchases, offers))
 
 
 def promotion_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arm: qualified volume times mean discount of qualified pairs (lower is better)."""
-    offers, purchases = _inputs(spark, data_dir)
+    offers, purchases = _inputs(spark, data_dir, window_only=True)
     return cost_summary(attribute_sales(purchases, offers))
 
 
