@@ -412,3 +412,29 @@ SELECT scenario, arm, offered_customers, redeemed_customers, qualified_customers
        qualified_customers / nullif(offered_customers, 0) AS real_rate, promotion_cost
 FROM cnt
 """
+
+ARM_RELATIVE_DIFFERENCE_SQL = "WITH " + _PREPARED + """,
+rates AS (
+  SELECT a.arm,
+    (SELECT count(DISTINCT poc_id) FILTER (WHERE redeemed) FROM pairs p WHERE p.arm = a.arm)
+      / nullif((SELECT count(DISTINCT poc_id) FROM offers o WHERE o.arm = a.arm), 0) AS simple_rate,
+    (SELECT count(DISTINCT poc_id) FILTER (WHERE qualified) FROM pairs p WHERE p.arm = a.arm)
+      / nullif((SELECT count(DISTINCT poc_id) FROM offers o WHERE o.arm = a.arm), 0) AS real_rate
+  FROM (VALUES (0), (1)) a(arm)),
+vols AS (
+  SELECT a.arm,
+    avg(total_volume) FILTER (WHERE redeemed) AS redeemed_mean, sum(total_volume) FILTER (WHERE redeemed) AS redeemed_total,
+    avg(total_volume) FILTER (WHERE qualified) AS qualified_mean, sum(total_volume) FILTER (WHERE qualified) AS qualified_total,
+    avg(total_volume) FILTER (WHERE NOT redeemed) AS unredeemed_mean,
+    sum(total_volume) FILTER (WHERE NOT redeemed) AS unredeemed_total
+  FROM (VALUES (0), (1)) a(arm) LEFT JOIN pairs p ON p.arm = a.arm GROUP BY a.arm),
+m AS (SELECT * FROM rates JOIN vols USING (arm)),
+l AS (UNPIVOT m ON simple_rate, real_rate, redeemed_mean, redeemed_total, qualified_mean, qualified_total,
+      unredeemed_mean, unredeemed_total INTO NAME metric VALUE v),
+names AS (SELECT unnest(['simple_rate', 'real_rate', 'redeemed_mean', 'redeemed_total', 'qualified_mean',
+                         'qualified_total', 'unredeemed_mean', 'unredeemed_total']) AS metric),
+w AS (SELECT n.metric, max(v) FILTER (WHERE arm = 1)::DOUBLE AS base_value,
+             max(v) FILTER (WHERE arm = 0)::DOUBLE AS other_value
+      FROM names n LEFT JOIN l ON l.metric = n.metric GROUP BY n.metric)
+SELECT metric, base_value, other_value, (other_value - base_value) / nullif(base_value, 0) AS relative_difference FROM w
+"""

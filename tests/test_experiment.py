@@ -11,6 +11,7 @@ ORACLES = [
     (ex.sale_offer_attribution, ex.SALE_OFFER_ATTRIBUTION_SQL),
     (ex.redemption_rates, ex.REDEMPTION_RATES_SQL),
     (ex.volume_by_arm, ex.VOLUME_BY_ARM_SQL),
+    (ex.arm_relative_difference, ex.ARM_RELATIVE_DIFFERENCE_SQL),
     (ex.discount_efficiency, ex.DISCOUNT_EFFICIENCY_SQL),
     (ex.promotion_cost, ex.PROMOTION_COST_SQL),
     (ex.threshold_attainability, ex.THRESHOLD_ATTAINABILITY_SQL),

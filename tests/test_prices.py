@@ -22,6 +22,7 @@ ORACLES = [
     (pr.asset_risk_class, pr.ASSET_RISK_CLASS_SQL),
     (pr.rebased_prices, pr.REBASED_PRICES_SQL),
     (pr.trailing_prices, pr.TRAILING_PRICES_SQL),
+    (pr.drop_streak_recovery_next_streak, pr.DROP_STREAK_RECOVERY_NEXT_STREAK_SQL),
 ]
 
 
@@ -79,6 +80,7 @@ def test_recovery_worked_example(spark):
         "coin_id string, day date, price decimal(20,10), market_cap decimal(38,10)")
     assert pr.find_drop_streaks(prices).count() == 2
     assert pr.recovery_gains(prices).first()["avg_recovery_gain"] == Decimal("47.50")
+    assert pr.next_streak_gains(prices).first()["avg_recovery_gain"] == Decimal("50.00")
 
 
 def test_range_load_rejects_bad_ranges(spark, sf001, tmp_path):
