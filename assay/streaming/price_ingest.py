@@ -62,15 +62,19 @@ def merge_snapshots(spark: SparkSession, batch: DataFrame, root: str, batch_id:
             rejects.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
         valid = parsed.where(F.col("reject_reason").isNull())
         winners = latest_per_day(valid).withColumn("month", month_start("day"))
-        months = winners.select("month").distinct()
+        # The months a batch touches are bounded by its calendar span; as a literal list they
+        # prune the month partitions of both tables at planning time.
+        months = [r["month"] for r in winners.select("month").distinct().collect()]
+        if not months:
+            return
+        touched = F.col("month").isin(months)
         prices_path, extremes_path = f"{root}/prices", f"{root}/monthly_extremes"
-        # The month list is bounded by the calendar span of one batch.
-        current = spark.read.schema(PRICE_SCHEMA).parquet(prices_path).join(F.broadcast(months), "month", "left_semi")
+        current = spark.read.schema(PRICE_SCHEMA).parquet(prices_path).where(touched)
         merged = (latest_per_day(current.unionByName(winners).drop("month"))
                   .withColumn("month", month_start("day")))
         # Materialise before overwriting the partitions it was read from.
         _overwrite_months(merged.checkpoint(), prices_path)
-        old = spark.read.schema(EXTREMES_SCHEMA).parquet(extremes_path).join(F.broadcast(months), "month", "left_semi")
+        old = spark.read.schema(EXTREMES_SCHEMA).parquet(extremes_path).where(touched)
         widened = (old.unionByName(monthly_extremes(valid).select("coin_id", "min_price", "max_price", "month"))
                    .groupBy("coin_id", "month").agg(F.min("min_price").alias("min_price"),
                                                     F.max("max_price").alias("max_price")))
