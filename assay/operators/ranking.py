@@ -13,12 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assay.session import ensure_checkpoint_dir
+
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
                 running: dict[str, str] | None = None, partitions: int | None = None) -> DataFrame:
     """Add a 1-based rank over the whole table in `order` (which must be a total order),
     and optional running sums `{out_name: column}` over rank <= current rank."""
     running = running or {}
+    ensure_checkpoint_dir(df.sparkSession)
     n = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ranged = df.repartitionByRange(n, *order).withColumn("__pid", F.spark_partition_id())
     w = Window.partitionBy("__pid").orderBy(*order)
