@@ -113,3 +113,18 @@ def test_snapshot_export_round_trip(spark, sf001):
     assert len(back) == len(prices)
     for r in prices:
         assert back[f"{r.coin_id}-{r.day.isoformat()}.json"] == json.loads(r.payload)
+
+
+def test_replayed_batch_changes_nothing(spark, sf001, tmp_path):
+    """A batch applied twice (as after a failure between writes) leaves both tables unchanged."""
+    raw = spark.read.parquet(f"{sf001}/coin_snapshots.parquet")
+    root = str(tmp_path)
+    price_ingest.create_tables(spark, root)
+    price_ingest.merge_snapshots(spark, raw, root, batch_id=0)
+    first = sorted(price_ingest.read_prices(spark, root).collect())
+    ext = sorted(price_ingest.read_extremes(spark, root).collect())
+    price_ingest.merge_snapshots(spark, raw, root, batch_id=0)
+    assert sorted(price_ingest.read_prices(spark, root).collect()) == first
+    assert sorted(price_ingest.read_extremes(spark, root).collect()) == ext
+    batch = sorted(price_table(raw).select("coin_id", "day", "price", "market_cap", "payload").collect())
+    assert first == batch

@@ -144,3 +144,15 @@ def test_embedding_matrix(spark, sf001):
         assert got.loc[i, "found"] == (w in vec)
         if w in vec:
             assert np.allclose(got.loc[i, "vector"], vec[w])
+
+
+def test_neighbours_of_chosen_words(spark):
+    from assay.operators.neighbours import exact_neighbours
+    # Three-dimensional vectors made up for the test.
+    vecs = spark.createDataFrame([("a", [1.0, 0.0, 0.0]), ("b", [0.9, 0.1, 0.0]), ("c", [0.0, 1.0, 0.0]),
+                                  ("d", [-1.0, 0.0, 0.0])], "word string, vector array<float>")
+    asked = spark.createDataFrame([("a",), ("zzz",)], "word string")
+    near = exact_neighbours(vecs, 2, queries=asked).collect()
+    assert [(r.word, r.rank, r.neighbour) for r in sorted(near, key=lambda r: r.rank)] == [("a", 1, "b"), ("a", 2, "c")]
+    far = exact_neighbours(vecs, 1, farthest=True, queries=asked).collect()
+    assert [(r.word, r.neighbour) for r in far] == [("a", "d")]
