@@ -128,3 +128,13 @@ def test_replayed_batch_changes_nothing(spark, sf001, tmp_path):
     assert sorted(price_ingest.read_extremes(spark, root).collect()) == ext
     batch = sorted(price_table(raw).select("coin_id", "day", "price", "market_cap", "payload").collect())
     assert first == batch
+
+
+def test_price_pivot_matches_long_table(spark, sf001):
+    wide = pr.price_pivot(spark, sf001).toPandas().set_index("day")
+    long = price_table(spark.read.parquet(f"{sf001}/coin_snapshots.parquet")).toPandas()
+    assert set(wide.columns) == set(long.coin_id)
+    assert len(wide) == long.day.nunique()
+    for r in long.sample(200, random_state=1).itertuples():
+        assert wide.loc[r.day, r.coin_id] == r.price
+    assert wide.notna().sum().sum() == len(long)
