@@ -69,3 +69,31 @@ def test_seeded_split_quotas(spark):
     assert (out.split == "test").sum() == 21
     for _, g in out.groupby("y"):
         assert abs((g.split == "test").sum() - 0.2 * len(g)) <= 1
+
+
+def test_exact_percentiles_property(spark):
+    import math
+
+    import numpy as np
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from assay.operators.quantiles import exact_percentiles
+
+    values = st.lists(st.one_of(st.none(), st.just(float("nan")), st.sampled_from([1.5, 2.5, -3.0]),
+                                st.floats(-1e6, 1e6, allow_nan=False)), min_size=0, max_size=60)
+
+    @settings(max_examples=15, deadline=None)
+    @given(values, st.sampled_from([[0.25, 0.75], [0.0, 0.5, 1.0], [0.01, 0.99]]))
+    def check(xs, probs):
+        df = spark.createDataFrame([(x,) for x in xs], "v double")
+        n, got = exact_percentiles(df, "v", probs)
+        clean = np.array([x for x in xs if x is not None and not math.isnan(x)])
+        assert n == len(clean)
+        for p in probs:
+            if len(clean) == 0:
+                assert got[p] is None
+            else:
+                assert got[p] == pytest.approx(float(np.quantile(clean, p)), rel=1e-12, abs=1e-9)
+
+    check()
