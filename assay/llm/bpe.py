@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from assay.llm.words import HashIndex, hash_slices, text_blocks
+from assay.llm.words import HashIndex, gather_slices, hash_slices, text_blocks
 from assay.session import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -272,14 +272,6 @@ class Vocabulary:
         return gather_slices(self.cached_ids, self.cached_ends[found], self.cached_ends[found + 1])
 
 
-def gather_slices(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The slices values[start:end] end to end, and where each ends in the result."""
-    lengths = ends - starts
-    out_ends = np.cumsum(lengths)
-    total = int(out_ends[-1]) if len(out_ends) else 0
-    return values[np.arange(total) + np.repeat(starts - out_ends + lengths, lengths)], out_ends
-
-
 _vocabularies: dict[str, Vocabulary] = {}
 
 
