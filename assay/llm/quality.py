@@ -109,6 +109,9 @@ def ngram_log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
 def rate_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Every input row as the struct `row`, its statistics `stats`, `base_failed`, `score`, `kept`.
 
+    Filter by `kept` together with `row_number >= 0`: the optimiser can't move that condition below
+    the projections, where every array would be computed again for each of its elements.
+
     docs: any columns, among them doc_id and text. trusted: doc_id of trusted documents.
     A null or empty text has no words, so it fails the base rules and scores 0. Equal rows get
     equal results and all stay; a null doc_id is scored like any other.
@@ -121,7 +124,8 @@ def rate_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     rated = rated.select("row", "stats", (
         (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * n_words)).alias("base_failed"),
         F.when(n_words > 0, total / n_words).otherwise(0.0).alias("score"))
-    return rated.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= MIN_SCORE))
+    return rated.select("*", (~F.col("base_failed") & (F.col("score") >= MIN_SCORE)).alias("kept"),
+                        F.monotonically_increasing_id().alias("row_number"))
 
 
 def trusted_documents(labels: DataFrame, limit: int = TRUSTED_DOCUMENTS) -> DataFrame:
@@ -140,4 +144,4 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pipeline stage: the documents that pass the quality rules, unchanged."""
     rated = rate_quality(docs, trusted_documents(read_table(spark, data_dir, "labels")))
-    return rated.where("kept").select("row.*")
+    return rated.where("kept AND row_number >= 0").select("row.*")
