@@ -60,9 +60,10 @@ def histogram(df: DataFrame, column: str, bins: int = 100) -> DataFrame:
     def lower_of(b):
         return F.lit(base) + b * F.lit(width)
 
-    b = guess.cast("int")
-    b = F.when((F.col("v") < lower_of(b)) & (b > 0), b - 1).when(
-        (F.col("v") >= lower_of(b + 1)) & (b < bins - 1), b + 1).otherwise(b)
+    b = guess.cast("int") if hi > lo else F.lit(bins // 2)
+    if hi > lo:
+        b = F.when((F.col("v") < lower_of(b)) & (b > 0), b - 1).when(
+            (F.col("v") >= lower_of(b + 1)) & (b < bins - 1), b + 1).otherwise(b)
     counts = vals.select(b.alias("bin")).groupBy("bin").count()
     return edges.join(counts, "bin", "left").select(
         "bin", "lower", "upper", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))

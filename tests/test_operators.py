@@ -97,3 +97,20 @@ def test_exact_percentiles_property(spark):
                 assert got[p] == pytest.approx(float(np.quantile(clean, p)), rel=1e-12, abs=1e-9)
 
     check()
+
+
+def test_histogram_of_a_constant_fills_the_middle_bin(spark):
+    from assay.operators.profile import histogram
+
+    got = histogram(spark.createDataFrame([(0.013,)] * 3, "x double"), "x").where("count > 0").collect()
+    assert [(r["bin"], r["count"]) for r in got] == [(50, 3)]
+
+
+def test_file_system_uri():
+    import pytest
+
+    from assay.sources.snapshot_files import file_system_uri
+
+    assert [file_system_uri(x) for x in ("/a/b/", "file:/a/b", "file:///a/b", "s3a://c/d")] == ["file:///a/b"] * 3 + ["s3://c/d"]
+    with pytest.raises(ValueError):
+        file_system_uri("dbfs:/a")

@@ -138,3 +138,13 @@ def test_price_pivot_matches_long_table(spark, sf001):
     for r in long.sample(200, random_state=1).itertuples():
         assert wide.loc[r.day, r.coin_id] == r.price
     assert wide.notna().sum().sum() == len(long)
+
+
+def test_risk_class_passes_a_price_of_zero(spark):
+    import datetime as dt
+
+    from assay.plans.prices import risk_classes
+
+    rows = [("a", dt.date(2024, 1, d), p) for d, p in ((1, 0.0), (2, 5.0), (3, 1.0))]
+    got = risk_classes(spark.createDataFrame(rows, "coin_id string, day date, price double")).collect()
+    assert [(r.coin_id, round(r.worst_drop, 9), r.risk) for r in got] == [("a", -0.8, "High Risk")]

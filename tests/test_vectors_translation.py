@@ -156,3 +156,21 @@ def test_neighbours_of_chosen_words(spark):
     assert [(r.word, r.rank, r.neighbour) for r in sorted(near, key=lambda r: r.rank)] == [("a", 1, "b"), ("a", 2, "c")]
     far = exact_neighbours(vecs, 1, farthest=True, queries=asked).collect()
     assert [(r.word, r.neighbour) for r in far] == [("a", "d")]
+
+
+def test_approximate_neighbours_do_not_depend_on_partitions(spark):
+    from assay.operators.neighbours import approx_neighbours, exact_neighbours
+
+    rng = np.random.default_rng(3)
+    middles = rng.normal(size=(40, 20))
+    rows = [(f"w{i}", (middles[i % 40] + rng.normal(scale=0.5, size=20)).tolist()) for i in range(1200)]
+    vectors = spark.createDataFrame(rows, "word string, vector array<float>")
+    exact = {(r.word, r.neighbour) for r in exact_neighbours(vectors).collect()}
+    found = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for n in ("3", "40"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        found.append({(r.word, r.neighbour) for r in approx_neighbours(vectors).collect()})
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] and len(found[0]) == len(exact)
+    assert len(found[0] & exact) >= 0.9 * len(exact)
