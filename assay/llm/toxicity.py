@@ -70,25 +70,27 @@ def train_sentence_weights(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     Only features that are MIN_RATIO times as common in toxic texts get a weight.
     """
     parts = list(sentence_features(texts))
-    features = np.concatenate([np.zeros((0, 1 + len(BEGINNINGS)), np.int32), *[p[0] for p in parts]])
     owner = np.concatenate([np.zeros(0, int), *[p[2] for p in parts]])
     counts = [len(p[2]) for p in parts]
-    sentence = np.concatenate([np.zeros(0, int), *[p[1] + at for p, at in zip(parts, np.cumsum([0, *counts]))]])
     weights = np.zeros(FEATURES + 2)
     weights[FEATURES] = -6.0
     n_toxic = int((labels == 1).sum())
     if not 0 < n_toxic < len(labels):
         return weights
-    # Number of texts of each label that have a feature.
-    feature, text = np.divmod(np.unique(features.astype(np.int64) * len(labels) + owner[sentence][:, None]), len(labels))
-    in_toxic = np.bincount(feature[labels[text] == 1], minlength=FEATURES + 2)
-    in_clean = np.bincount(feature[labels[text] == 0], minlength=FEATURES + 2)
+    # Number of texts of each label that have a feature, one run of texts after the other.
+    in_toxic, in_clean = np.zeros(FEATURES + 2, dtype=np.int64), np.zeros(FEATURES + 2, dtype=np.int64)
+    for part, at, of, _, _ in parts:
+        feature, text = np.divmod(np.unique(part.astype(np.int64) * len(labels) + of[at][:, None]), len(labels))
+        in_toxic += np.bincount(feature[labels[text] == 1], minlength=FEATURES + 2)
+        in_clean += np.bincount(feature[labels[text] == 0], minlength=FEATURES + 2)
     telling = (in_toxic >= MIN_TEXTS) & ((in_toxic + 0.5) / n_toxic >= MIN_RATIO * (in_clean + 0.5) / (len(labels) - n_toxic))
     telling[FEATURES:] = False
-    word, column = np.nonzero(telling[features])
+    found = [(f, at + first) for (f, at, *_), first in zip(parts, np.cumsum([0, *counts]))]
+    chosen = [(f[telling[f]], np.repeat(at, telling[f].sum(axis=1))) for f, at in found]
+    feature, sentence = (np.concatenate(x) for x in zip(*chosen))
     # Sentences without a telling feature all have the bias as logit: they are counted, not listed.
-    listed, place = np.unique(sentence[word], return_inverse=True)
-    feature, of = features[word, column], owner[listed]
+    listed, place = np.unique(sentence, return_inverse=True)
+    of = owner[listed]
     plain = np.bincount(owner, minlength=len(labels)) - np.bincount(of, minlength=len(labels))
     importance = np.where(labels == 1, 0.5 / n_toxic, 0.5 / (len(labels) - n_toxic)) * len(labels)
     squares = np.full(FEATURES + 2, 1e-6)
