@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from assay.llm.components import connected_components
 from assay.llm.signature_tree import SignatureTree, UnionFind
 from assay.llm.words import find_words, hash_slices, mix, shingle_hashes, text_blocks
-from assay.session import ensure_checkpoint_dir, read_table
+from assay.session import ensure_checkpoint_dir, read_table, run_folder
 
 SHINGLE = 4
 PERCENT = 85
 STAGE_SHINGLE = 5
 STAGE_PERCENT = 80
-CHUNK = 128
+CHUNK = 512
 
 
 def shingle_sets(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
@@ -105,14 +105,19 @@ def _find_links(tasks: DataFrame, task: list[str], k: int, percent: int) -> Data
 
 
 def _links_in_blocks(docs: DataFrame, blocks: DataFrame, k: int, percent: int, chunk: int) -> DataFrame:
-    """All links that matter for components. blocks: doc_id, block (smallest id of the block)."""
+    """All links that matter for components. blocks: doc_id, block (smallest id of the block).
+
+    The texts of blocks are written once to the shared folder, so both comparisons read only them.
+    """
     sizes = blocks.groupBy("block").agg(F.ceil(F.count("*") / chunk).cast("int").alias("chunks"))
     placed = blocks.join(sizes, "block").withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")).checkpoint()
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    folder = run_folder(docs.sparkSession, "near_copies")
+    docs.select(F.col("doc_id").cast("long"), "text").join(placed, "doc_id").write.parquet(folder)
+    texts = docs.sparkSession.read.parquet(folder)
     to_all = F.when(F.col("chunks") == 1, F.array(F.lit(0))).when(
         F.col("chunk") == 0, F.sequence(F.lit(1), F.col("chunks") - 1)).otherwise(F.array("chunk"))
-    first = placed.withColumn("known", F.col("doc_id")).withColumn("task", F.explode(to_all))
-    links = _find_links(first.join(texts, "doc_id"), ["block", "task"], k, percent).checkpoint()
+    first = texts.withColumn("known", F.col("doc_id")).withColumn("task", F.explode(to_all))
+    links = _find_links(first, ["block", "task"], k, percent).checkpoint()
 
     # Blocks of several chunks: what is outside the largest component meets all other chunks.
     split = placed.where("chunks > 1")
@@ -131,7 +136,8 @@ def _links_in_blocks(docs: DataFrame, blocks: DataFrame, k: int, percent: int, c
     every_part = split.join(parts, "block").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("task", F.col("chunk"))
     columns = ["block", "task", "part", "doc_id", "known"]
     second = every_chunk.select(*columns).unionByName(every_part.select(*columns)).distinct()
-    return links.unionByName(_find_links(second.join(texts, "doc_id"), ["block", "task", "part"], k, percent)).checkpoint()
+    second = second.join(texts.where("chunks > 1").select("doc_id", "text"), "doc_id")
+    return links.unionByName(_find_links(second, ["block", "task", "part"], k, percent)).checkpoint()
 
 
 def near_copy_groups(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT, chunk: int = CHUNK) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 
 BITS = 1024
 FANOUT = 8
+PAIRS_AT_ONCE = 1 << 16
 
 
 class UnionFind:
@@ -66,8 +67,9 @@ class SignatureTree:
             a, b = a.ravel(), b.ravel()
             inside = (a <= b) & (b < len(level["low"]))
             a, b = a[inside], b[inside]
-            a, b = a[keep := self._may_match(level, a, b, percent)], b[keep]
-            pairs = np.stack([a, b], axis=1)
+            slices = [slice(at, at + PAIRS_AT_ONCE) for at in range(0, len(a), PAIRS_AT_ONCE)]
+            keep = np.concatenate([self._may_match(level, a[s], b[s], percent) for s in slices])
+            pairs = np.stack([a[keep], b[keep]], axis=1)
         return pairs[pairs[:, 0] < pairs[:, 1]]
 
     @staticmethod
