@@ -66,21 +66,31 @@ def _tag(order: int) -> np.uint64:
     return np.uint64(order << 56)
 
 
+def _is_real(plain: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each gram of `plain`, whether its last byte belongs to a text, not to the padding after one."""
+    real = np.ones(len(plain) - ORDER, dtype=bool)
+    real[(starts[1:, None] - 1 - np.arange(ORDER)[None]).ravel() - ORDER] = False
+    return real
+
+
+def with_shorter(keys: np.ndarray, counts: np.ndarray, lowest: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Grams of order ORDER, untagged, and those of every order down to `lowest` that they end in, tagged."""
+    tagged, all_counts = [keys | _tag(ORDER)], [counts]
+    for order in range(ORDER - 1, lowest - 1, -1):
+        keys, counts = sum_by_key(keys & _mask(order), counts)
+        tagged.append(keys | _tag(order))
+        all_counts.append(counts)
+    return np.concatenate(tagged), np.concatenate(all_counts)
+
+
 def count_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct grams of all orders in the texts, tagged with their order in the top byte, and counts."""
     keys, counts = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
     for _, data, offsets in text_blocks(texts, 1 << 22):
         plain, starts = plain_bytes(data, offsets)
-        real = np.ones(len(plain) - ORDER, dtype=bool)
-        real[(starts[1:, None] - 1 - np.arange(ORDER)[None]).ravel() - ORDER] = False
-        new, n = np.unique(byte_grams(plain)[real], return_counts=True)
+        new, n = np.unique(byte_grams(plain)[_is_real(plain, starts)], return_counts=True)
         keys, counts = sum_by_key(np.concatenate([keys, new]), np.concatenate([counts, n]))
-    tagged, all_counts = [keys | _tag(ORDER)], [counts]
-    for order in range(ORDER - 1, -1, -1):
-        keys, counts = sum_by_key(keys & _mask(order), counts)
-        tagged.append(keys | _tag(order))
-        all_counts.append(counts)
-    return np.concatenate(tagged), np.concatenate(all_counts)
+    return with_shorter(keys, counts)
 
 
 def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,8 +138,11 @@ class ByteModel:
         self.escapes = np.concatenate(escapes).astype(np.float32)
         self.rests = np.concatenate(rests).astype(np.float64)
 
-    def byte_scores(self, keys: np.ndarray) -> np.ndarray:
-        """log10 probability of each gram's last byte after the bytes before it."""
+    def byte_scores(self, keys: np.ndarray, whole: bool = True) -> np.ndarray:
+        """log10 probability of each gram's last byte after the bytes before it.
+
+        If the trie isn't `whole` but part of a larger one, grams whose longest context it lacks get NaN.
+        """
         scores = np.zeros(len(keys))
         open_ = np.arange(len(keys))
         left = np.zeros(len(keys))  # what the last escape left to share out; 0: nothing ruled out yet
@@ -148,6 +161,9 @@ class ByteModel:
                 return scores
             context = self.contexts.find(mix((own >> np.uint64(8)) | _tag(order)))
             known = context >= 0
+            if order == ORDER and not whole:
+                scores[open_[~known]] = np.nan
+                open_, context, known = open_[known], context[known], known[known]
             at, context = open_[known], context[known]
             fresh = ~escaped[at]
             scores[at[fresh]] += self.escapes[context[fresh]]
@@ -160,12 +176,21 @@ class ByteModel:
         scores[open_] -= np.log10(np.where(escaped[open_], left_kinds[open_], 256))
         return scores
 
-    def text_scores(self, texts: pa.Array) -> np.ndarray:
-        """log10 probability of each whole text; a null is an empty text."""
-        out = []
+    def text_scores(self, texts: pa.Array, whole: bool = True) -> tuple[np.ndarray, pa.Array]:
+        """log10 probability of each text, and the grams it leaves out; a null is an empty text.
+
+        Grams are left out only if the trie isn't `whole`: those whose longest context it lacks.
+        """
+        out, left_out = [np.zeros(0)], [pa.array([], pa.list_(pa.int64()))]
         for _, data, offsets in text_blocks(texts):
             plain, starts = plain_bytes(data, offsets)
-            scores = self.byte_scores(byte_grams(plain))
+            keys = byte_grams(plain)
+            scores = self.byte_scores(keys, whole)
+            lacking = np.isnan(scores)
+            scores[lacking] = 0
+            lacking &= _is_real(plain, starts)
             sums = np.append(0, np.cumsum(scores))
             out.append(sums[starts[1:] - 2 * ORDER] - sums[starts[:-1] - ORDER])
-        return np.concatenate(out) if out else np.zeros(0)
+            ends = np.append(0, np.cumsum(lacking))[starts - ORDER].astype(np.int32)
+            left_out.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[lacking].view(np.int64))))
+        return np.concatenate(out), pa.concat_arrays(left_out)

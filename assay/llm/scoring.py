@@ -2,8 +2,9 @@
 
 Training counts cover all training texts: each task counts its own and Spark adds them up. Two
 tables travel to the tasks, both bounded at any corpus size because an entry must make up a fixed
-share of the corpus: the contexts of the byte model and the frequent words. Rarer words are looked
-up with a join.
+share of the corpus: the common contexts of the byte model and the frequent words. Rarer words are
+looked up with a join. Bytes after rarer contexts go to the task that holds their part of the trie:
+it is dealt out by the last SPREAD bytes of a context, and all contexts stay in it.
 """
 
 from __future__ import annotations
@@ -16,13 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assay.llm.byte_model import ByteModel, count_grams, sum_by_key
+from assay.llm.byte_model import ORDER, ByteModel, count_grams, sum_by_key, with_shorter
 from assay.llm.words import HashIndex, find_words, hash_slices, text_blocks
 from assay.session import ensure_checkpoint_dir, read_table
 
-#: A context stays in the trie, and a word in the frequent table, from this share of all bytes or words on.
+#: A context or word travels to every task from this share of all bytes or words on.
 CONTEXT_SHARE = 2.0**-21
 WORD_SHARE = 2.0**-20
+#: Contexts that end in the same SPREAD bytes share a task; shorter contexts, 2**24 grams at most, go to all.
+SPREAD = 3
+GRAMS_PER_TASK = 1 << 19
 GRAM, WORD, TEXT = range(3)
 
 
@@ -57,6 +61,40 @@ def _common_contexts(counts: DataFrame) -> pa.Table:
     return grams.join(contexts.select("context"), "context").select("key", "n").toArrow()
 
 
+def _rare_context_scores(counts: DataFrame, asked: DataFrame) -> DataFrame:
+    """row_id and gram_score: parts of the log10 probability of the grams in `asked` (row_id, key)."""
+    spark = counts.sparkSession
+    grams = counts.where(F.col("kind") == GRAM)
+    short = grams.where(F.col("key") < SPREAD << 56).select("key", "n").toArrow()
+    shared = spark.sparkContext.broadcast((short["key"].to_numpy().view(np.uint64), short["n"].to_numpy()))
+    longest = grams.where(F.col("key") >= ORDER << 56).select(
+        F.col("key").bitwiseAND(F.lit((1 << 56) - 1)).alias("key"), "n", F.lit(None).cast("long").alias("row_id"))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), longest.count() // GRAMS_PER_TASK)
+    ending = F.shiftright(F.col("key").bitwiseAND(F.lit((1 << 8 * (SPREAD + 1)) - 1)), 8)
+    # Nulls sort first, so a task has its part of the trie before the first gram to score.
+    dealt = (longest.unionByName(asked.select("key", F.lit(0).cast("long").alias("n"), "row_id"))
+             .repartition(tasks, ending).sortWithinPartitions("row_id"))
+
+    def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, model = [], None
+        for part in parts:
+            keys, n = part.column(0).to_numpy().view(np.uint64), part.column(1).to_numpy()
+            first = part.column(2).null_count
+            if first:
+                held.append((keys[:first], n[:first]))
+            if first == len(part):
+                continue
+            if model is None:
+                none = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+                own = with_shorter(*sum_by_key(*map(np.concatenate, zip(none, *held))), lowest=SPREAD)
+                model = ByteModel(*map(np.concatenate, zip(shared.value, own)))
+            rows, place = np.unique(part.column(2)[first:].to_numpy(), return_inverse=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rows), pa.array(np.bincount(place, model.byte_scores(keys[first:])))], names=["row_id", "gram_score"])
+
+    return dealt.mapInArrow(score, "row_id long, gram_score double")
+
+
 _models: dict[int, tuple] = {}
 
 
@@ -82,7 +120,7 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
     tables = spark.sparkContext.broadcast({
         name: (table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()) for name, table in (("words", frequent), ("grams", grams))})
     kept = [f for f in docs.schema.fields if f.name != "text"]
-    added = "row_id long, n_tokens long, n_frequent long, frequent_score double, score double, rare array<long>"
+    added = "row_id long, n_tokens long, n_frequent long, frequent_score double, score double, rare array<long>, rare_grams array<long>"
 
     def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if id(tables) not in _models:
@@ -104,28 +142,32 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
                 sums.append(np.diff(logs_up_to[first]))
                 unknown = np.append(0, np.cumsum(found < 0))[first].astype(np.int32)
                 rare.append(pa.ListArray.from_arrays(pa.array(unknown), pa.array(hashes[found < 0].view(np.int64))))
+            # Without training texts there is nothing to look up.
+            scores, rare_grams = model.text_scores(texts, whole=not n_texts)
             columns = [part.column(i) for i, name in enumerate(part.schema.names) if name != "text"]
             if len(part):
                 yield pa.RecordBatch.from_arrays(
                     [*columns, *[pa.array(np.concatenate(x)) for x in (n_tokens, n_frequent, sums)],
-                     pa.array(model.text_scores(texts)), pa.concat_arrays(rare)],
-                    names=[*[n for n in part.schema.names if n != "text"], "n_tokens", "n_frequent", "frequent_score", "score", "rare"])
+                     pa.array(scores), pa.concat_arrays(rare), rare_grams],
+                    names=[*[n for n in part.schema.names if n != "text"], "n_tokens", "n_frequent", "frequent_score", "score", "rare", "rare_grams"])
 
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + [added])
     scored = docs.withColumn("row_id", F.monotonically_increasing_id())
-    scored = scored.select(*[f"`{f.name}`" for f in kept], "row_id", "text").mapInArrow(score, schema)
-    looked_up = scored.withColumn("key", F.explode_outer("rare")).join(words.select("key", "n"), "key", "left")
+    scored = scored.select(*[f"`{f.name}`" for f in kept], "row_id", "text").mapInArrow(score, schema).checkpoint()
+    gram_scores = _rare_context_scores(counts, scored.select("row_id", F.explode("rare_grams").alias("key")))
+    gram_scores = gram_scores.groupBy("row_id").agg(F.sum("gram_score").alias("gram_score"))
+    looked_up = scored.drop("rare_grams").withColumn("key", F.explode_outer("rare")).join(words.select("key", "n"), "key", "left")
     sums = looked_up.groupBy("row_id").agg(
         *[F.first(f"`{f.name}`").alias(f.name) for f in kept],
         *[F.first(c).alias(c) for c in ("n_tokens", "n_frequent", "frequent_score", "score")],
         F.count("n").alias("n_rare"),
         F.sum(F.when(F.col("key").isNotNull(), F.log10(F.coalesce("n", F.lit(0)) + 0.5)).otherwise(0.0)).alias("rare_score"))
-    return sums.select(
+    return sums.join(gram_scores, "row_id", "left").select(
         *[f"`{f.name}`" for f in kept], "n_tokens",
         (F.col("n_frequent") + F.col("n_rare") + F.lit(int(n_texts > 0))).cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("frequent_score") + F.col("rare_score") + math.log10(n_texts + 0.5) - F.col("n_tokens") * shared).alias("base_score"),
-        "score")
+        (F.col("score") + F.coalesce("gram_score", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
