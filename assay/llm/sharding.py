@@ -1,90 +1,79 @@
 """Balanced sharding that keeps linked documents together (documents with equal texts are linked).
 
-Every document starts in a shard by its hash, with row counts at most one apart. Then labels
-spread: a linked document moves to the shard that holds most of its group. A shard takes in no
-more documents than it has unlinked ones to give away, and gives away as many as it took, so the
-row counts stay as they were. Joins and windows do all the work.
+Links are equalities, so groups don't overlap and can be laid out in one line, the largest first and
+unlinked documents last, which is then cut into shards whose row counts are at most one apart. A
+group that would lie across a cut moves behind it, and rows from the end of the line fill the gap.
+Joins and windows number the rows; only the groups at the cuts, one each, come to the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assay.llm.ranks import bucket_count, position_in_group
 from assay.session import ensure_checkpoint_dir, read_table
 
 SHARDS = 8
-MAX_ROUNDS = 4
-
-
-def _preferred_shards(linked: DataFrame, link: list[str]) -> DataFrame:
-    """For each group, the shard that holds most of its documents (the lowest of equals)."""
-    held = linked.groupBy(*link, "shard").agg(F.count("*").alias("held"))
-    best = Window.partitionBy(*link).orderBy(F.desc("held"), "shard")  # one row per shard at most
-    return held.withColumn("r", F.row_number().over(best)).where("r = 1").select(*link, F.col("shard").alias("wanted"))
-
-
-def _exchange(placed: DataFrame, link: list[str], shards: int, buckets: int) -> tuple[DataFrame, int]:
-    """One round: linked documents move to their group's shard, unlinked ones make room."""
-    linked = placed.where("is_linked")
-    wishes = (linked.join(_preferred_shards(linked, link), link).where("shard <> wanted")
-              .select("row_id", "wanted"))
-    wishes = position_in_group(wishes, ["wanted"], ["row_id"], buckets, out="turn")
-    room = placed.where("NOT is_linked").groupBy("shard").agg(F.count("*").alias("room"))
-    moves = (wishes.join(F.broadcast(room.withColumnRenamed("shard", "wanted")), "wanted")
-             .where("turn < room").select("row_id", "wanted")).checkpoint()
-    counts = {r["shard"]: r["n"] for r in placed.groupBy("shard").agg(F.count("*").alias("n")).collect()}
-    moved = placed.join(moves, "row_id", "left").select(
-        "row_id", *link, "is_linked", F.coalesce("wanted", "shard").alias("shard")).checkpoint()
-    now = {r["shard"]: r["n"] for r in moved.groupBy("shard").agg(F.count("*").alias("n")).collect()}
-    n_moves = moves.count()
-    # At most one row per shard: how many unlinked documents leave it, and where they go.
-    leaving, gaps = [], []
-    given = taken = 0
-    for s in range(shards):
-        change = now.get(s, 0) - counts.get(s, 0)
-        if change > 0:
-            leaving.append((s, given, change))
-            given += change
-        elif change < 0:
-            gaps.append((s, taken, taken - change))
-            taken -= change
-    if not leaving:
-        return moved, n_moves
-    spark = placed.sparkSession
-    leaving_rows = F.broadcast(spark.createDataFrame(leaving, "shard int, first long, leave long"))
-    gap_rows = F.broadcast(spark.createDataFrame(gaps, "to_shard int, low long, high long"))
-    free = position_in_group(moved.where("NOT is_linked").select("row_id", "shard"), ["shard"], ["row_id"], buckets)
-    out = free.join(leaving_rows, "shard").where("position < leave").select(
-        "row_id", (F.col("first") + F.col("position")).alias("seat"))
-    seated = out.join(gap_rows, (F.col("seat") >= F.col("low")) & (F.col("seat") < F.col("high"))).select("row_id", "to_shard")
-    return moved.join(seated, "row_id", "left").select(
-        "row_id", *link, "is_linked", F.coalesce("to_shard", "shard").alias("shard")).checkpoint(), n_moves
-
-
-def assign_shards(rows: DataFrame, link: list[str], shards: int = SHARDS, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+
+
+def _line_up(groups: DataFrame, buckets: int) -> DataFrame:
+    """Groups with the place in line of their first row, as `first`; n is their number of rows."""
+    larger = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)  # one row per distinct size
+    sizes = groups.groupBy("n").agg(F.sum("n").alias("rows")).select("n", F.coalesce(F.sum("rows").over(larger), F.lit(0)).alias("before"))
+    ranked = position_in_group(groups, ["n"], ["least_id"], buckets, out="turn")
+    return ranked.join(F.broadcast(sizes), "n").withColumn("first", F.col("before") + F.col("n") * F.col("turn")).drop("before", "turn")
+
+
+def _moves(groups: DataFrame, cuts: list[int], rows: int) -> list[tuple[int, int, int]]:
+    """Stretches of the line as (first place, end, how far they move) that keep groups off the cuts."""
+    stretches, at, end, shift = [], 0, rows, 0
+    for before, cut in zip([0, *cuts], cuts):
+        across = groups.where((F.col("first") + shift < cut) & (F.col("first") + F.col("n") + shift > cut)).select("first", "n").first()
+        if across is None or across["n"] > cut - before:
+            continue  # a group larger than a shard is cut anyway
+        gap = cut - across["first"] - shift
+        if across["first"] + across["n"] > end - gap:
+            continue  # nothing behind it is left to fill the gap
+        stretches += [(at, across["first"], shift), (end - gap, end, cut - end)]
+        at, end, shift = across["first"], end - gap, shift + gap
+    return [*stretches, (at, end, shift)]
+
+
+def _step(value: Column, steps: list[tuple[int, int]]) -> Column:
+    """The second number of the last step whose first number is not above `value`."""
+    out = F.lit(0).cast("long")
+    for first, number in sorted(steps):
+        out = F.when(value >= first, F.lit(number).cast("long")).otherwise(out)
+    return out
+
+
+def assign_shards(rows: DataFrame, link: list[str], shards: int = SHARDS) -> DataFrame:
     """Shard and slot (from 0, without gaps) of every row, as row_id, shard, slot.
 
     rows: row_id, unique and not null, and the `link` columns; rows equal in all of them, none
     null, are linked. Row counts of the shards differ by one at most. A group larger than a shard
-    fills one and leaves the rest where it was. An empty table gives an empty result.
+    fills neighbouring ones. With enough unlinked rows to fill gaps no other group is split; without
+    them at most one or two per cut are. An empty table gives an empty result.
     """
     ensure_checkpoint_dir(rows.sparkSession)
-    buckets = bucket_count(rows.count())
+    n_rows = rows.count()
+    buckets = bucket_count(n_rows)
     no_null = F.lit(True)
     for c in link:
         no_null = no_null & F.col(c).isNotNull()
-    groups = rows.where(no_null).groupBy(*link).agg(F.count("*").alias("n")).where("n > 1").select(*link, F.lit(True).alias("many"))
-    start = position_in_group(rows.withColumn("all", F.lit(0)), ["all"], ["row_id"], buckets)
-    placed = start.join(groups, link, "left").select(
-        "row_id", *link, F.coalesce("many", F.lit(False)).alias("is_linked"),
-        (F.col("position") % shards).cast("int").alias("shard")).checkpoint()
-    for _ in range(max_rounds):
-        placed, moved = _exchange(placed, link, shards, buckets)
-        if not moved:
-            break
-    return position_in_group(placed.select("row_id", "shard"), ["shard"], ["row_id"], buckets, out="slot")
+    groups = rows.where(no_null).groupBy(*link).agg(F.count("*").alias("n"), F.min("row_id").alias("least_id")).where("n > 1")
+    groups = _line_up(groups.checkpoint(), buckets).checkpoint()
+    n_linked = groups.agg(F.sum("n")).first()[0] or 0
+    # Unlinked rows stand together behind the last group.
+    placed = rows.join(groups.select(*link, "first"), link, "left").select("row_id", F.coalesce("first", F.lit(n_linked)).alias("first"))
+    line = position_in_group(placed.checkpoint(), ["first"], ["row_id"], buckets).select(
+        "row_id", (F.col("first") + F.col("position")).alias("place"))
+    starts = [s * (n_rows // shards) + min(s, n_rows % shards) for s in range(shards)]
+    moves = [(first, shift) for first, end, shift in _moves(groups, starts[1:], n_rows) if first < end]
+    seated = line.select("row_id", (F.col("place") + _step(F.col("place"), moves)).alias("seat"))
+    return seated.select("row_id", _step(F.col("seat"), list(zip(starts, range(shards)))).cast("int").alias("shard"),
+                         (F.col("seat") - _step(F.col("seat"), list(zip(starts, starts)))).alias("slot"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
