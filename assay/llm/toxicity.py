@@ -26,6 +26,7 @@ EPOCHS = 300
 RATE = 0.5
 PENALTY = 0.05
 THRESHOLD = 0.7
+SENTENCE_THRESHOLD = 0.5  # from here on a sentence is more likely toxic than not
 
 _MARKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\"'()", np.uint8))
 _STOPS = np.isin(np.arange(256), np.frombuffer(b".!?", np.uint8))
@@ -115,8 +116,9 @@ def score_sentences(texts: pa.Array, weights: np.ndarray) -> Iterator[tuple[np.n
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Every row of `docs` with `score` and the most toxic sentence as worst_start, worst_end, worst_score.
+    """Every row of `docs` with `score`, its toxic sentences, and the worst as worst_start, worst_end, worst_score.
 
+    toxic_sentences has start, end and score of every sentence from SENTENCE_THRESHOLD on, in text order.
     docs: any columns, among them text. labelled: text and toxic (0 or 1); at most
     TRAINING_DOCUMENTS rows of each label are used, chosen by the hash of the text. The positions
     count bytes. A text without words scores 0 and has no worst sentence. If only one label occurs,
@@ -130,22 +132,33 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     training = sample.toArrow()
     weights = train_sentence_weights(training["text"].combine_chunks(), training["toxic"].to_numpy().astype(np.int64))
     shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
-    added = ["score", "worst_start", "worst_end", "worst_score"]
+    added = ["score", "worst_start", "worst_end", "worst_score", "toxic_sentences"]
+    types = ("double", "int", "int", "double", "array<struct<start: int, end: int, score: double>>")
     kept = docs.drop(*added)
-    schema = kept.select("*", *[F.lit(None).cast(t).alias(c) for c, t in zip(added, ("double", "int", "int", "double"))]).schema
+    schema = kept.select("*", *[F.lit(None).cast(t).alias(c) for c, t in zip(added, types)]).schema
 
     def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             n = len(part)
             clean, worst = np.zeros(n), np.full(n, -1.0)
             start, end = np.zeros(n, dtype=np.int32), np.zeros(n, dtype=np.int32)
+            found = [(np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0))]
             for owner, first, last, toxic in score_sentences(part.column(part.schema.get_field_index("text")), shared.value):
                 np.add.at(clean, owner, np.log1p(-np.minimum(toxic, 1 - 1e-12)))
                 order = np.lexsort((-first, toxic))  # the last written wins: highest score, first of equals
                 worst[owner[order]], start[owner[order]], end[owner[order]] = toxic[order], first[order], last[order]
+                hit = toxic >= SENTENCE_THRESHOLD
+                found.append((owner[hit], first[hit], last[hit], toxic[hit]))
+            owner, first, last, toxic = map(np.concatenate, zip(*found))
+            order = np.lexsort((first, owner))
+            sentences = pa.StructArray.from_arrays(
+                [pa.array(first[order].astype(np.int32)), pa.array(last[order].astype(np.int32)), pa.array(toxic[order].astype(np.float64))],
+                names=["start", "end", "score"])
+            ends = np.append(0, np.cumsum(np.bincount(owner, minlength=n))).astype(np.int32)
             none = worst < 0
             yield pa.RecordBatch.from_arrays(
-                [*part.columns, pa.array(-np.expm1(clean)), pa.array(start, mask=none), pa.array(end, mask=none), pa.array(worst, mask=none)],
+                [*part.columns, pa.array(-np.expm1(clean)), pa.array(start, mask=none), pa.array(end, mask=none), pa.array(worst, mask=none),
+                 pa.ListArray.from_arrays(pa.array(ends), sentences)],
                 names=[*part.schema.names, *added])
 
     return kept.mapInArrow(score, schema)
@@ -167,4 +180,4 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic")
     scored = score_toxicity(docs, labelled)
     return scored.select("doc_id", (_fold(F.col("doc_id")) == 1).alias("held_out"), "score",
-                         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "worst_start", "worst_end")
+                         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "worst_start", "worst_end", "toxic_sentences")
