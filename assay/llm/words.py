@@ -70,9 +70,12 @@ def text_blocks(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int
         first = last
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each word, and where each text's words begin in these arrays."""
-    inside = ~WHITE[data]
+def find_words(data: np.ndarray, offsets: np.ndarray, outside: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word, and where each text's words begin in these arrays.
+
+    `outside` marks the bytes that are in no word.
+    """
+    inside = ~outside[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     before = np.concatenate(([True], ~inside[:-1])) if len(data) else np.zeros(0, dtype=bool)
