@@ -182,7 +182,7 @@ class ByteModel:
         Grams are left out only if the trie isn't `whole`: those whose longest context it lacks.
         """
         out, left_out = [np.zeros(0)], [pa.array([], pa.list_(pa.int64()))]
-        for _, data, offsets in text_blocks(texts):
+        for _, data, offsets in text_blocks(texts, 1 << 18):
             plain, starts = plain_bytes(data, offsets)
             keys = byte_grams(plain)
             scores = self.byte_scores(keys, whole)

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from assay.llm.byte_model import ORDER, ByteModel, count_grams, sum_by_key, with_shorter
 from assay.llm.words import HashIndex, find_words, hash_slices, text_blocks
@@ -26,7 +27,7 @@ CONTEXT_SHARE = 2.0**-21
 WORD_SHARE = 2.0**-20
 #: Contexts that end in the same SPREAD bytes share a task; shorter contexts, 2**24 grams at most, go to all.
 SPREAD = 3
-GRAMS_PER_TASK = 1 << 19
+GRAMS_PER_TASK = 1 << 18
 GRAM, WORD, TEXT = range(3)
 
 
@@ -95,13 +96,10 @@ def _rare_context_scores(counts: DataFrame, asked: DataFrame) -> DataFrame:
     return dealt.mapInArrow(score, "row_id long, gram_score double")
 
 
-_models: dict[int, tuple] = {}
-
-
 def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
-    """Every row of `docs` without its text, with n_tokens, n_known, train_tokens, base_score, score.
+    """For every row of docs: `row` (its columns but text), n_tokens, n_known, train_tokens, base_score, score.
 
-    docs: text and numeric columns; is_training: a condition on them. Tokens are the words and one end
+    docs: text and any other columns; is_training: a condition on them. Tokens are the words and one end
     mark per text, so a null or empty text has one. base_score adds up log10 of each token's smoothed
     share in the training texts; score is the byte model's log10 probability of the text. Rows are
     scored one by one. Without training texts all tokens are unknown and bytes equally likely.
@@ -117,21 +115,16 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
     words = counts.where(F.col("kind") == WORD)
     frequent = words.where(F.col("n") >= n_words * WORD_SHARE).select("key", "n").toArrow()
     grams = _common_contexts(counts)
-    tables = spark.sparkContext.broadcast({
-        name: (table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()) for name, table in (("words", frequent), ("grams", grams))})
-    kept = [f for f in docs.schema.fields if f.name != "text"]
-    added = "row_id long, n_tokens long, n_frequent long, frequent_score double, score double, rare array<long>, rare_grams array<long>"
+    index = HashIndex(len(frequent) + 1)
+    index.add(frequent["key"].to_numpy().view(np.uint64))
+    # Tasks get the finished tables: building them takes several times their memory.
+    tables = spark.sparkContext.broadcast((
+        index, np.log10(frequent["n"].to_numpy() + 0.5), ByteModel(grams["key"].to_numpy().view(np.uint64), grams["n"].to_numpy())))
 
     def score(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if id(tables) not in _models:
-            keys, n = tables.value["words"]
-            index = HashIndex(len(keys) + 1)
-            index.add(keys)
-            _models.clear()
-            _models[id(tables)] = (index, np.log10(n + 0.5), ByteModel(*tables.value["grams"]))
-        index, logs, model = _models[id(tables)]
+        index, logs, model = tables.value
         for part in parts:
-            texts = part.column(part.schema.get_field_index("text"))
+            texts = part.column(2)
             n_tokens, n_frequent, sums, rare = [], [], [], []
             for hashes, first in _word_hashes(texts):
                 found = index.find(hashes)
@@ -144,34 +137,34 @@ def score_texts(docs: DataFrame, is_training: Column) -> DataFrame:
                 rare.append(pa.ListArray.from_arrays(pa.array(unknown), pa.array(hashes[found < 0].view(np.int64))))
             # Without training texts there is nothing to look up.
             scores, rare_grams = model.text_scores(texts, whole=not n_texts)
-            columns = [part.column(i) for i, name in enumerate(part.schema.names) if name != "text"]
             if len(part):
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, *[pa.array(np.concatenate(x)) for x in (n_tokens, n_frequent, sums)],
+                    [part.column(0), part.column(1), *[pa.array(np.concatenate(x)) for x in (n_tokens, n_frequent, sums)],
                      pa.array(scores), pa.concat_arrays(rare), rare_grams],
-                    names=[*[n for n in part.schema.names if n != "text"], "n_tokens", "n_frequent", "frequent_score", "score", "rare", "rare_grams"])
-
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + [added])
-    scored = docs.withColumn("row_id", F.monotonically_increasing_id())
-    scored = scored.select(*[f"`{f.name}`" for f in kept], "row_id", "text").mapInArrow(score, schema).checkpoint()
+                    names=["row", "row_id", "n_tokens", "n_frequent", "frequent_score", "score", "rare", "rare_grams"])
+
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"] or [F.lit(None).alias("none")]
+    numbered = docs.select(F.struct(*others).alias("row"), F.monotonically_increasing_id().alias("row_id"), "text")
+    schema = StructType(numbered.schema.fields[:2])
+    for name, kind in (("n_tokens", "long"), ("n_frequent", "long"), ("frequent_score", "double"), ("score", "double"),
+                       ("rare", ArrayType(LongType())), ("rare_grams", ArrayType(LongType()))):
+        schema.add(name, kind)
+    scored = numbered.mapInArrow(score, schema).checkpoint()
     gram_scores = _rare_context_scores(counts, scored.select("row_id", F.explode("rare_grams").alias("key")))
     gram_scores = gram_scores.groupBy("row_id").agg(F.sum("gram_score").alias("gram_score"))
-    looked_up = scored.drop("rare_grams").withColumn("key", F.explode_outer("rare")).join(words.select("key", "n"), "key", "left")
-    sums = looked_up.groupBy("row_id").agg(
-        *[F.first(f"`{f.name}`").alias(f.name) for f in kept],
-        *[F.first(c).alias(c) for c in ("n_tokens", "n_frequent", "frequent_score", "score")],
-        F.count("n").alias("n_rare"),
-        F.sum(F.when(F.col("key").isNotNull(), F.log10(F.coalesce("n", F.lit(0)) + 0.5)).otherwise(0.0)).alias("rare_score"))
-    return sums.join(gram_scores, "row_id", "left").select(
-        *[f"`{f.name}`" for f in kept], "n_tokens",
-        (F.col("n_frequent") + F.col("n_rare") + F.lit(int(n_texts > 0))).cast("long").alias("n_known"),
+    rare_words = scored.select("row_id", F.explode("rare").alias("key")).join(words.select("key", "n"), "key", "left").groupBy("row_id").agg(
+        F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_score"))
+    zero = F.lit(0)
+    return scored.drop("rare", "rare_grams").join(rare_words, "row_id", "left").join(gram_scores, "row_id", "left").select(
+        "row", "n_tokens",
+        (F.col("n_frequent") + F.coalesce("n_rare", zero) + F.lit(int(n_texts > 0))).cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("frequent_score") + F.col("rare_score") + math.log10(n_texts + 0.5) - F.col("n_tokens") * shared).alias("base_score"),
-        (F.col("score") + F.coalesce("gram_score", F.lit(0.0))).alias("score"))
+        (F.col("frequent_score") + F.coalesce("rare_score", zero) + math.log10(n_texts + 0.5) - F.col("n_tokens") * shared).alias("base_score"),
+        (F.col("score") + F.coalesce("gram_score", zero)).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model score of every document; one fifth, chosen by id, is held out of training."""
     fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5
     docs = read_table(spark, data_dir, "documents").select("doc_id", (fold == 1).alias("held_out"), "text")
-    return score_texts(docs, ~F.col("held_out"))
+    return score_texts(docs, ~F.col("held_out")).select("row.*", "n_tokens", "n_known", "train_tokens", "base_score", "score")
