@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from assay.functions.dates import strict_date, text_range
 from assay.operators import quantiles
+from assay.operators.bootstrap import resampled_sums
 from assay.session import read_table, run_folder
 
 WINDOW_START = dt.date(2025, 12, 1)
@@ -168,6 +169,52 @@ def cost_summary(pairs: DataFrame, by_arm_only: bool = True) -> DataFrame:
                       (F.col("qualified_volume") * F.col("mean_discount")).alias("cost"))
 
 
+EFFECTS = ["simple_rate", "real_rate", "promotion_cost"]
+CENTRAL = 0.95
+
+
+def _effects(sums: DataFrame) -> DataFrame:
+    """(replicate, metric, value) from summed customer measures per arm; undefined values are null."""
+    def ratio(a, b):
+        return F.try_divide(a, F.nullif(b, F.lit(0.0)))
+
+    volume = F.when(F.col("volumes") > 0, F.col("volume"))
+    per_arm = sums.select("replicate", "arm", ratio(F.col("redeemed"), F.col("offered")).alias("simple_rate"),
+                          ratio(F.col("qualified"), F.col("offered")).alias("real_rate"),
+                          (volume * ratio(F.col("discount"), F.col("discounts"))).alias("promotion_cost"))
+    wide = per_arm.groupBy("replicate").agg(*[
+        F.max(F.when(F.col("arm") == arm, F.col(m))).alias(f"{m}_{arm}") for m in EFFECTS for arm in (0, 1)])
+    values = {m: F.col(f"{m}_1") - F.col(f"{m}_0") for m in EFFECTS[:2]}
+    values["promotion_cost"] = ratio(F.col("promotion_cost_1"), F.col("promotion_cost_0")) - 1
+    return wide.select("replicate", F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), v.alias("value")) for m, v in values.items()])))
+
+
+def effect_intervals(offers: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Difference between the arms in redemption rates and promotion cost, with 95% bootstrap intervals.
+
+    Customers are drawn, not purchases: one customer's purchases are alike, and would make the result
+    look surer than it is.
+    """
+    q = F.col("qualified")
+    bought = pairs.groupBy("arm", "poc_id").agg(
+        F.max(F.col("redeemed").cast("double")).alias("redeemed"), F.max(q.cast("double")).alias("qualified"),
+        F.round(F.sum(F.when(q, F.col("total_volume"))), 9).alias("volume"), F.count(F.when(q, F.col("total_volume"))).alias("volumes"),
+        F.sum(F.when(q, F.col("discount"))).alias("discount"), F.count(F.when(q, F.col("discount"))).alias("discounts"))
+    measures = ["offered", "redeemed", "qualified", "volume", "volumes", "discount", "discounts"]
+    customers = (offers.select("arm", "poc_id").distinct().withColumn("offered", F.lit(1.0)).join(bought, ["arm", "poc_id"], "left")
+                 .na.fill(0, measures).cache())
+    actual = customers.groupBy("arm").agg(*[F.sum(m).alias(m) for m in measures]).withColumn("replicate", F.lit(None).cast("long"))
+    drawn = _effects(resampled_sums(customers, "arm", "poc_id", measures)).where("value IS NOT NULL")
+    # One value for each replicate: a list of bounded length.
+    lists = drawn.groupBy("metric").agg(F.sort_array(F.collect_list("value")).alias("v"))
+    tail, last = (1 - CENTRAL) / 2, F.size("v") - 1
+    bounds = lists.select("metric", F.get("v", F.floor(last * tail).cast("int")).alias("low"),
+                          F.get("v", F.ceil(last * (1 - tail)).cast("int")).alias("high"))
+    names = offers.sparkSession.createDataFrame([(m,) for m in EFFECTS], "metric string")
+    return names.join(_effects(actual), "metric", "left").join(bounds, "metric", "left").select(
+        "metric", F.col("value").alias("estimate"), "low", "high")
+
+
 # ---------------------------------------------------------------- jobs
 
 def offer_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,6 +279,12 @@ def promotion_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost_summary(attribute_sales(purchases, offers))
 
 
+def promo_effect_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sure the promotion result is: 95% intervals for the arms' difference in redemption and cost."""
+    offers, purchases = _inputs(spark, data_dir, window_only=True)
+    return effect_intervals(offers, attribute_sales(purchases, offers))
+
+
 def threshold_attainability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prior-year units per arm beside the minimum quantities its offers ask for."""
     offers, purchases = _inputs(spark, data_dir)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from assay.functions.text import replace_chars
 from assay.operators.ranking import global_rank
 from assay.operators.sequences import pad_left, pad_right
+from assay.operators.word_translation import best_translations, learn_translations
 from assay.session import read_table, run_folder
 from assay.sources.vector_text import parse_vector_lines
 
@@ -20,7 +21,9 @@ from assay.sources.vector_text import parse_vector_lines
 SOURCE_FILTERS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~\t\n'
 # Target filters: the same set plus the inverted question mark, keeping < and > for <sos>/<eos>.
 TARGET_FILTERS = '!"#$%&()*+,-./:;=?@[\\]^_`{|}~\t\n¿'
+START, END = "<sos>", "<eos>"
 KEEP_SHARE = 0.8
+TEST_PERCENT = 20
 DIM = 50
 
 
@@ -61,6 +64,13 @@ def encode(texts: DataFrame, key: str, index: DataFrame, out: str) -> DataFrame:
             .select(key, F.coalesce(F.transform("s", lambda x: x["id"]), F.array().cast("array<int>")).alias(out)))
 
 
+def decode(ids: DataFrame, key: str, index: DataFrame, out: str) -> DataFrame:
+    """(key, out): the words of id sequences (key, ids) joined by spaces; ids that the index lacks vanish."""
+    words = (ids.select(key, F.posexplode("ids").alias("pos", "id")).join(index.select("id", "word"), "id").groupBy(key)
+             .agg(F.array_sort(F.collect_list(F.struct("pos", "word"))).alias("w")))
+    return ids.select(key).join(words, key, "left").select(key, F.coalesce(F.array_join(F.col("w.word"), " "), F.lit("")).alias(out))
+
+
 def _pairs(spark: SparkSession, data_dir: str):
     return parse_pairs(read_table(spark, data_dir, "sentence_pairs"))
 
@@ -71,6 +81,16 @@ def _source_index(pairs: DataFrame):
     return texts, index, V
 
 
+def _decoder_texts(pairs: DataFrame) -> DataFrame:
+    """The words of every target sentence twice: behind a start mark (o.t = 0) and before an end mark (1)."""
+    dec_in = F.concat(F.lit(f"{START} "), F.col("target"))
+    dec_out = F.concat(F.col("target"), F.lit(f" {END}"))
+    return pairs.select("line_no", F.struct(F.lit(0).alias("t"), "line_no").alias("o"),
+                             words_of(dec_in, TARGET_FILTERS).alias("words")).unionByName(
+        pairs.select("line_no", F.struct(F.lit(1).alias("t"), "line_no").alias("o"),
+                     words_of(dec_out, TARGET_FILTERS).alias("words")))
+
+
 def parallel_text_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source and target sentences of well-formed lines; other tab lines are quarantined."""
     pairs, quarantine = _pairs(spark, data_dir)
@@ -95,12 +115,7 @@ def translation_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = pairs.cache()
     src_texts, src_index, src_v = _source_index(pairs)
     enc = encode(src_texts, "line_no", src_index, "enc").cache()
-    dec_in = F.concat(F.lit("<sos> "), F.col("target"))
-    dec_out = F.concat(F.col("target"), F.lit(" <eos>"))
-    tgt_texts = pairs.select("line_no", F.struct(F.lit(0).alias("t"), "line_no").alias("o"),
-                             words_of(dec_in, TARGET_FILTERS).alias("words")).unionByName(
-        pairs.select("line_no", F.struct(F.lit(1).alias("t"), "line_no").alias("o"),
-                     words_of(dec_out, TARGET_FILTERS).alias("words")))
+    tgt_texts = _decoder_texts(pairs)
     tgt_index, tgt_v = word_index(tgt_texts)
     tgt_index = tgt_index.cache()
     din = encode(tgt_texts.where(F.col("o.t") == 0), "line_no", tgt_index, "din")
@@ -118,6 +133,33 @@ def translation_examples(spark: SparkSession, data_dir: str) -> DataFrame:
         pad_right(F.col("din"), dlen).alias("decoder_input"), pad_right(F.col("dout"), dlen).alias("decoder_target"))
 
 
+def sentence_translation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last fifth of the sentence pairs, translated word by word as learned from the others.
+
+    Saves the learned chances with their words as the table `translations`.
+    """
+    pairs = _pairs(spark, data_dir)[0].cache()
+    source_texts, source_index, _ = _source_index(pairs)
+    target_index = word_index(_decoder_texts(pairs))[0].where(~F.col("word").isin(START, END)).cache()
+    target_texts = pairs.select("line_no", words_of(F.col("target"), TARGET_FILTERS).alias("words"))
+    encoded = encode(source_texts, "line_no", source_index, "source_ids").join(
+        encode(target_texts, "line_no", target_index, "target_ids"), "line_no")
+    ranked = global_rank(encoded, [F.col("line_no")], "place").cache()
+    n_train = ranked.count() * (100 - TEST_PERCENT) // 100
+    learned = learn_translations(ranked.where(F.col("place") <= n_train).withColumnRenamed("line_no", "pair"))
+    path = f"{run_folder(spark, 'sentence_translation')}/translations"
+    (learned.join(source_index.select(F.col("id").alias("source"), F.col("word").alias("source_word")), "source")
+     .join(target_index.select(F.col("id").alias("target"), F.col("word").alias("target_word")), "target").write.parquet(path))
+    best = best_translations(spark.read.parquet(path))
+    test = ranked.where(F.col("place") > n_train)
+    words = test.select("line_no", F.posexplode("source_ids").alias("pos", "source")).join(best, "source").groupBy("line_no").agg(
+        F.array_sort(F.collect_list(F.struct("pos", "target"))).alias("w"))
+    translated = test.select("line_no").join(words, "line_no", "left").select("line_no", F.col("w.target").alias("ids"))
+    expected = test.select("line_no", F.col("target_ids").alias("ids"))
+    return (pairs.select("line_no", "source").join(decode(translated, "line_no", target_index, "translation"), "line_no")
+            .join(decode(expected, "line_no", target_index, "expected"), "line_no"))
+
+
 def embedding_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pretrained vector per source token id; zeros and found=false for id 0 and unknown words."""
     pairs, _ = _pairs(spark, data_dir)

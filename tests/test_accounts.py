@@ -1,6 +1,8 @@
 import numpy as np
+import pandas as pd
 import pytest
 
+from assay.operators import copurchase
 from assay.plans import accounts as ac
 from assay.plans import invoices as inv
 from tests.helpers import assert_same, duck
@@ -63,3 +65,28 @@ def test_global_rank_running_sums(spark):
     exp["cum"] = exp["g"].cumsum()
     merged = exp.merge(out, on=["g", "k"], suffixes=("", "_got"))
     assert (merged["r"] == merged["r_got"]).all() and (merged["cum"] == merged["cum_got"]).all()
+
+
+@pytest.mark.parametrize("small", [False, True])
+def test_unsegmented_recommendations_match_a_plain_count(spark, sf001, monkeypatch, small):
+    if small:  # many blocks of items and customers, as in a large table
+        monkeypatch.setattr(copurchase, "BLOCK", 60)
+        monkeypatch.setattr(copurchase.recommend, "__defaults__", (10, 100))
+    got = {r.poc: r.recommendations for r in ac.unsegmented_recommendations(spark, sf001).collect()}
+    lines = spark.read.parquet(f"{sf001}/invoice_lines.parquet").select("account_id", "sku_id").distinct().toPandas()
+    bought = pd.crosstab(lines.account_id, lines.sku_id)
+    x = bought.to_numpy(float)
+    both = x.T @ x
+    scores = pd.DataFrame(np.round(x @ (both / np.diag(both)[:, None]), 9), index=bought.index, columns=bought.columns)
+    segmented = {r.poc for r in ac.account_features(spark, sf001).collect()}
+    assert set(got) == set(bought.index) - segmented
+    for poc, items in got.items():
+        ranked = sorted(zip(-scores.loc[poc], scores.columns))[:10]
+        assert items == [s for score, s in ranked if score < 0]
+
+
+def test_recommendations_of_small_baskets(spark):
+    baskets = spark.createDataFrame([(1, 5), (1, 6), (2, 6), (3, 9)], "customer long, item long")
+    got = copurchase.recommend(baskets, spark.createDataFrame([(2,), (3,), (4,)], "customer long"), 2)
+    assert {r.customer: r.recommendations for r in got.collect()} == {2: [6, 5], 3: [9]}
+    assert copurchase.recommend(baskets.limit(0), baskets).count() == 0

@@ -110,3 +110,53 @@ def test_sku_reach_close_to_exact(spark, sf001):
     assert set(got.index) == set(exact.index)
     rel = (got - exact.loc[got.index]).abs() / exact.loc[got.index]
     assert (rel <= 0.05).mean() >= 0.95
+
+
+def test_effect_intervals(spark, sf001):
+    import numpy as np
+    got = {r.metric: r for r in ex.promo_effect_intervals(spark, sf001).collect()}
+    rates = {r.arm: r for r in ex.redemption_rates(spark, sf001).collect()}
+    cost = {r.arm: r.cost for r in ex.promotion_cost(spark, sf001).collect()}
+    assert got["simple_rate"].estimate == pytest.approx(rates[1].simple_rate - rates[0].simple_rate)
+    assert got["real_rate"].estimate == pytest.approx(rates[1].real_rate - rates[0].real_rate)
+    assert got["promotion_cost"].estimate == pytest.approx(cost[1] / cost[0] - 1)
+    assert {r.metric: r for r in ex.promo_effect_intervals(spark, sf001).collect()} == got
+    # The same resampling customer by customer in numpy.
+    offers, purchases = ex._inputs(spark, sf001)
+    pairs = ex.attribute_sales(purchases, offers).toPandas()
+    members = offers.select("arm", "poc_id").distinct().toPandas()
+    rng, rate, costs = np.random.default_rng(8), {}, {}
+    for arm, g in members.groupby("arm"):
+        own = pairs[pairs.arm == arm]
+        q = own[own.qualified].groupby("poc_id").agg(v=("total_volume", "sum"), d=("discount", "sum"), n=("discount", "count"))
+        x = g.set_index("poc_id").join(q).fillna(0)
+        x["r"] = x.index.isin(own[own.redeemed].poc_id)
+        w = rng.multinomial(len(x), np.full(len(x), 1 / len(x)), size=20_000)
+        v, d, n, r = (w @ x[["v", "d", "n", "r"]].to_numpy(float)).T
+        rate[arm], costs[arm] = r / len(x), v * d / n
+    for metric, values in (("simple_rate", rate[1] - rate[0]), ("promotion_cost", costs[1] / costs[0] - 1)):
+        low, high = got[metric].low, got[metric].high
+        assert low <= got[metric].estimate <= high
+        assert np.mean(values < low - 1e-9) <= 0.035 and np.mean(values <= low + 1e-9) >= 0.015
+        assert np.mean(values > high + 1e-9) <= 0.035 and np.mean(values >= high - 1e-9) >= 0.015
+
+
+def test_resampled_sums_over_many_buckets(spark, monkeypatch):
+    import numpy as np
+
+    from assay.operators import bootstrap
+    monkeypatch.setattr(bootstrap, "BUCKET", 50)
+    rows = spark.createDataFrame([(i % 2, i, 1.0, float(i)) for i in range(400)], "arm int, id long, one double, x double")
+    got = bootstrap.resampled_sums(rows, "arm", "id", ["one", "x"], 2000).toPandas()
+    assert len(got) == 4000 and (got.one == 200).all()
+    x = np.arange(0, 400, 2)
+    own = got[got.arm == 0].x
+    assert own.mean() == pytest.approx(x.sum(), rel=0.01) and own.std() == pytest.approx(x.std() * 200**0.5, rel=0.1)
+
+
+def test_effects_without_purchases(spark):
+    offers = spark.createDataFrame([(1, 7, 0)], "poc_id long, sku long, arm int")
+    pairs = spark.createDataFrame([], "arm int, poc_id long, redeemed boolean, qualified boolean, total_volume double, discount double")
+    got = {tuple(r) for r in ex.effect_intervals(offers, pairs).collect()}
+    assert got == {(m, None, None, None) for m in ex.EFFECTS}
+    assert {tuple(r) for r in ex.effect_intervals(offers.limit(0), pairs).collect()} == got
