@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assay.llm.components import connected_components
+from assay.llm.document_keys import with_keys
 from assay.llm.signature_tree import SignatureTree, UnionFind
 from assay.llm.words import find_words, hash_slices, mix, shingle_hashes, text_blocks
 from assay.session import ensure_checkpoint_dir, read_table, run_folder
@@ -170,6 +171,12 @@ def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pipeline stage: drops every document that is a near copy of one with a smaller doc_id."""
-    groups = near_copy_groups(docs, STAGE_SHINGLE, STAGE_PERCENT)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Pipeline stage: drops every document that is a near copy of one with a smaller doc_id.
+
+    Null and empty texts stay, and so do all columns. Rows with the same doc_id and different texts are
+    different documents; rows that are equal in both are one document and stay together.
+    """
+    keyed = with_keys(docs)
+    groups = near_copy_groups(keyed.select(F.col("key").alias("doc_id"), "row.text"), STAGE_SHINGLE, STAGE_PERCENT)
+    copies = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("key"))
+    return keyed.join(copies, "key", "left_anti").select("row.*")
