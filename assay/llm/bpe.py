@@ -13,6 +13,7 @@ The pieces are those of this pattern, tried in order at each position:
 from __future__ import annotations
 
 import base64
+import heapq
 import os
 import unicodedata
 from collections.abc import Iterator
@@ -30,6 +31,7 @@ from assay.session import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 CACHE_ENTRIES = 1 << 20
+LONG_PIECE = 512
 ROWS_DECODED = 256
 NONE = 1 << 40
 
@@ -233,6 +235,43 @@ class Vocabulary:
             rows = rows[own_ranks.min(axis=1) < NONE]
         return ids[ids >= 0].astype(np.int32), (ids >= 0).sum(axis=1)
 
+    def merge_long(self, piece: bytes) -> list[int]:
+        """Ids of one long piece, by the same rule as `merge`.
+
+        The tokens are a linked list and the joinable neighbours a heap by rank and place, so time
+        grows with n log n: a row of a million letters takes seconds.
+        """
+        if piece in self.ranks:
+            return [self.ranks[piece]]
+        n = len(piece)
+        before, ends = list(range(-1, n - 1)), list(range(1, n + 1))
+        joins: list[tuple[int, int, int]] = []
+
+        def offer(start: int) -> None:
+            if start >= 0 and ends[start] < n:
+                end = ends[ends[start]]
+                rank = self.ranks.get(piece[start:end])
+                if rank is not None:
+                    heapq.heappush(joins, (rank, start, end))
+
+        for start in range(n):
+            offer(start)
+        while joins:
+            _, start, end = heapq.heappop(joins)
+            middle = ends[start]
+            if not middle or middle >= end or ends[middle] != end:  # one of the two has joined another token since
+                continue
+            ends[middle], ends[start] = 0, end
+            if end < n:
+                before[end] = start
+            offer(before[start])
+            offer(start)
+        ids, at = [], 0
+        while at < n:
+            ids.append(self.ranks[piece[at : ends[at]]])
+            at = ends[at]
+        return ids
+
     def _remember(self, pieces: list[bytes], hashes: np.ndarray) -> None:
         order = sorted(range(len(pieces)), key=lambda i: len(pieces[i]))
         first = 0
@@ -241,7 +280,12 @@ class Vocabulary:
             last = first + max(1, min(len(order) - first, (1 << 20) // (2 * shortest + 16)))
             while last > first + 1 and len(pieces[order[last - 1]]) > 2 * shortest + 8:
                 last = first + (last - first) // 2
-            ids, counts = self.merge([pieces[i] for i in order[first:last]])
+            if shortest > LONG_PIECE:
+                last = first + 1
+                ids = np.array(self.merge_long(pieces[order[first]]), dtype=np.int32)
+                counts = np.array([len(ids)])
+            else:
+                ids, counts = self.merge([pieces[i] for i in order[first:last]])
             held = self.known.size
             filled = int(self.cached_ends[held])
             while filled + len(ids) > len(self.cached_ids):

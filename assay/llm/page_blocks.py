@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+_START = re.compile(r"<(?:[!?]|/?[a-zA-Z])")
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.S)
+# The same where quotes mean nothing.
+_PLAIN_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|<[!?][^>]*>", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _MARKED = re.compile(r'\bdata-main="([01])"')
 _UNSEEN = {"script", "style", "noscript", "template", "svg", "iframe", "title", "textarea", "select", "object"}
@@ -34,18 +38,22 @@ def page_blocks(page: str) -> list[Block]:
 
     Elements marked data-main="1" or "0" say whether their text belongs to the main text; the inmost
     mark counts. Only training pages carry such marks.
+
+    A tag that is never closed is text. Where a quote in a tag hides every later ">", quotes mean
+    nothing from that tag on. Time grows with the length of the page, however broken it is.
     """
     blocks: list[Block] = []
     stack: list[tuple[str, list[str], bool]] = []
     pieces: list[str] = []
     linked = link_depth = 0
+    path: Counter[str] = Counter()  # features of the open elements
+    token = _TOKEN
     at, end = 0, len(page)
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            path = {f for _, names, _ in stack for f in names}
             tag = stack[-1][0] if stack else "body"
             share = "links" if linked * 2 > len(text) else "text"
             last = "stop" if text[-1] in ".!?:;…\"'»”" else "open"
@@ -54,8 +62,22 @@ def page_blocks(page: str) -> list[Block]:
         pieces.clear()
         linked = 0
 
+    def leave(depth: int) -> None:
+        while len(stack) > depth:
+            for name in stack.pop()[1]:
+                path[name] -= 1
+                if not path[name]:
+                    del path[name]
+
     while at < end:
-        found = _TOKEN.search(page, at)
+        start = _START.search(page, at)
+        found = start and token.match(page, start.start())
+        if start and not found:
+            token = _PLAIN_TOKEN
+            found = token.match(page, start.start())
+        if start and not found:  # no tag ends after this one starts; a comment may still hide the rest
+            hidden = page.find("<!--", at)
+            end = hidden if hidden >= 0 else end
         text = page[at : found.start() if found else end]
         if text:
             pieces.append(text)
@@ -79,15 +101,15 @@ def page_blocks(page: str) -> list[Block]:
         close()
         link_depth = 0
         if closing:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == tag:
-                    del stack[i:]
-                    break
+            if f"in:{tag}" in path:
+                leave(next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag))
         elif tag not in _VOID and tag not in ("html", "body"):
             if tag in _CLOSES_ITSELF and stack and stack[-1][0] == tag or stack and stack[-1][0] == "p":
-                stack.pop()
+                leave(len(stack) - 1)
             words = {w for m in _NAMES.finditer(found[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()) if w}
             mark = _MARKED.search(found[3])
-            stack.append((tag, [f"in:{tag}", *[f"name:{w}" for w in words]], mark[1] == "1" if mark else bool(stack and stack[-1][2])))
+            names = [f"in:{tag}", *[f"name:{w}" for w in words]]
+            path.update(names)
+            stack.append((tag, names, mark[1] == "1" if mark else bool(stack and stack[-1][2])))
     close()
     return blocks

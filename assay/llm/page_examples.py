@@ -14,13 +14,17 @@ _BEFORE = [
 _AFTER = [
     "<aside><h3>{s}</h3><p>{t}</p></aside>", '<div class="sidebar"><h3>{s}</h3><p>{t}</p><ul>{l}</ul></div>',
     '<section id="comments"><h3>{s}</h3><div class="comment"><p>{t}</p></div><div class="comment"><p>{t}</p></div></section>',
-    '<div class="comments"><p>{t}</p><p>{t}</p></div>', '<div class="related"><h3>{s}</h3><ul>{l}</ul></div>',
+    '<div class="comments"><p>{t}</p><p>{t}</p></div>', '<div class="responses"><h3>{s}</h3><div class="response"><p>{t}</p></div></div>',
+    '<div id="replies"><p>{t}</p><p>{t}</p></div>', '<div class="discussion"><ul><li>{t}</li><li>{t}</li></ul></div>',
+    '<div class="subscribe-box"><p>{t}</p></div>', '<div class="signup"><h3>{s}</h3><p>{t}</p></div>',
+    '<div class="related"><h3>{s}</h3><ul>{l}</ul></div>',
     '<div class="newsletter"><form><p>{t}</p><button>{s}</button></form></div>', '<div class="advert"><p>{t}</p></div>',
     '<div class="share">{l}</div>', "<footer>&copy; {s} &middot; {t}</footer>", '<div id="footer"><p>{t}</p>{l}</div>']
 _INSIDE = ['<div class="ad">{t}</div>', '<aside class="promo"><p>{t}</p></aside>', '<div class="share">{l}</div>', "<form><p>{t}</p></form>"]
 _WRAPPERS = [
     ("<article {m}>", "</article>"), ("<main {m}>", "</main>"), ('<div id="content" {m}>', "</div>"), ('<div class="post-body" {m}>', "</div>"),
-    ('<main><article class="entry" {m}>', "</article></main>"), ('<div class="article-text" {m}>', "</div>"), ("<section {m}>", "</section>")]
+    ('<main><article class="entry" {m}>', "</article></main>"), ('<div class="article-text" {m}>', "</div>"), ("<section {m}>", "</section>"),
+    ("<div {m}>", "</div>"), ('<div class="text" {m}>', "</div>")]
 _MAIN = ["<p>{t}</p>"] * 8 + ["<h2>{s}</h2>", "<p><b>{s}<br><p>{t}</p>", "<ul><li>{s}</li><li>{t}</li></ul>", "<blockquote>{t}</blockquote>",
                              "<p>{s}</p>", "<pre>{t}</pre>", "<table><tr><td>{s}</td><td>{t}</td></tr></table>"]
 
@@ -45,6 +49,8 @@ def example_pages(n: int = 300, seed: int = 5) -> list[str]:
     for _ in range(n):
         opening, closing = rnd.choice(_WRAPPERS)
         main = [f"<h1>{fill('{s}')}</h1>", *[fill(rnd.choice(_MAIN)) for _ in range(rnd.randint(1, 12))]]
+        if rnd.random() < 0.1:  # all text in the wrapper itself
+            main = ["<br><br>".join(fill("{t}") for _ in range(rnd.randint(1, 6)))]
         if rnd.random() < 0.3:
             part = fill(rnd.choice(_INSIDE))
             main.insert(rnd.randint(1, len(main)), part.replace(">", ' data-main="0">', 1))
