@@ -1,101 +1,85 @@
 """Exact and approximate percentiles that never funnel a whole column into one task.
 
-Spark's exact `percentile` aggregate keeps every distinct value of a group in one
-buffer. `exact_percentiles` instead brackets each wanted order statistic with
-`percentile_approx` (bounded memory, map-side combine), counts the rows below
-each bracket in one pass, and ranks only the values inside the brackets. The
-bracket width is chosen so that only a few hundred distinct values are ranked,
-whatever the table size. Percentiles are linear interpolations between order
-statistics at position p*(n-1), counting from 0.
+Spark's exact `percentile` aggregate keeps every distinct value of a group in one buffer.
+`exact_percentiles` counts instead: one pass counts the values of each power of two, and each
+further pass cuts only the cells that hold a wanted order statistic into smaller ones, until such a
+cell has a single value. A task sends at most `CELLS` counts for each wanted value, whatever the
+table size. Percentiles are linear interpolations between order statistics at position p*(n-1),
+counting from 0.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+CELLS = 4096
+
+
+class Span(NamedTuple):
+    """Values between two others, and the wanted ranks among them."""
+
+    low: float
+    high: float
+    below: int
+    ranks: list[int]
+
 
 def _values(df: DataFrame, column: str) -> DataFrame:
     v = F.col(column).cast("double")
     return df.select(v.alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
 
 
-def _accuracy(n: int) -> int:
-    # About n/accuracy values sit between neighbouring approximate cut points.
-    return int(min(max(n // 50, 10_000), 2_000_000))
-
-
-def order_statistics(df: DataFrame, column: str, ranks: list[int], n: int) -> dict[int, float]:
-    """Values at the given 0-based ranks of the non-null values of `column`."""
-    if not ranks:
-        return {}
-    vals = _values(df, column)
-    acc = _accuracy(n)
-    margin = 3.0 / acc
-    fracs = []
-    for r in ranks:
-        q = (r + 0.5) / n
-        fracs += [max(0.0, q - margin), min(1.0, q + margin)]
-    row = vals.agg(F.percentile_approx("v", fracs, acc).alias("cuts"), F.min("v"), F.max("v")).first()
-    cuts, lo_all, hi_all = row[0], row[1], row[2]
-    brackets = {}
-    for i, r in enumerate(ranks):
-        a = lo_all if fracs[2 * i] <= 0.0 else cuts[2 * i]
-        b = hi_all if fracs[2 * i + 1] >= 1.0 else cuts[2 * i + 1]
-        brackets[r] = (a, b)
-    found = _rank_in_brackets(vals, brackets)
-    missing = {r: (lo_all, hi_all) for r in ranks if r not in found}
-    if missing:  # an approximate cut missed; rank exactly over the full range
-        found.update(_rank_in_brackets(vals, missing))
+def _count_cells(values: DataFrame, cell: Column) -> list[tuple[int, float, float, int]]:
+    """Each cell with its least and largest value and its number of rows, in ascending order."""
+    counts = values.groupBy(cell.cast("long").alias("cell")).agg(F.min("v"), F.max("v"), F.count("*")).collect()
+    return sorted(tuple(c) for c in counts)
+
+
+def _spans_with(ranks: list[int], cells: list[tuple[int, float, float, int]], below: int) -> list[Span]:
+    spans = []
+    for _, low, high, rows in cells:
+        own = [r for r in ranks if below <= r < below + rows]
+        if own:
+            spans.append(Span(low, high, below, own))
+        below += rows
+    return spans
+
+
+def _order_statistics(values: DataFrame, spans: list[Span]) -> dict[int, float]:
+    """Value at each rank of the spans. No span holds more than one sign and power of two."""
+    v = F.col("v")
+    found: dict[int, float] = {}
+    while spans:
+        found |= {rank: s.low for s in spans if s.low == s.high for rank in s.ranks}
+        spans = [s for s in spans if s.low < s.high]
+        if spans:
+            # The least value falls into a span's first cell and the largest into its last, so every pass narrows it.
+            cell = F.coalesce(*[
+                F.when(v.between(s.low, s.high),
+                       i * CELLS + F.least(F.floor((v - s.low) / (s.high - s.low) * CELLS), F.lit(CELLS - 1)))
+                for i, s in enumerate(spans)])
+            cells = _count_cells(values.where(cell.isNotNull()), cell)
+            spans = [inner for i, s in enumerate(spans)
+                     for inner in _spans_with(s.ranks, [c for c in cells if c[0] // CELLS == i], s.below)]
     return found
 
 
-def _rank_in_brackets(vals: DataFrame, brackets: dict[int, tuple[float, float]]) -> dict[int, float]:
-    spark = vals.sparkSession
-    targets = spark.createDataFrame(
-        [(int(r), float(a), float(b)) for r, (a, b) in brackets.items()], "rank long, a double, b double"
-    )
-    below = vals.agg(
-        *[F.count_if(F.col("v") < F.lit(a)).alias(f"b{i}") for i, (a, _) in enumerate(brackets.values())]
-    ).first()
-    below_df = spark.createDataFrame(
-        [(int(r), int(below[i])) for i, r in enumerate(brackets)], "rank long, below long"
-    )
-    # The target table holds one row per wanted rank, so broadcasting it is bounded.
-    sliced = (
-        vals.join(F.broadcast(targets), F.col("v").between(F.col("a"), F.col("b")))
-        .groupBy("rank", "v")
-        .count()
-    )
-    w = Window.partitionBy("rank").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    hits = (
-        sliced.join(F.broadcast(below_df), "rank")
-        .withColumn("upto", F.col("below") + F.sum("count").over(w))
-        .where((F.col("upto") > F.col("rank")) & (F.col("upto") - F.col("count") <= F.col("rank")))
-        .select("rank", "v")
-        .collect()
-    )
-    return {int(h["rank"]): float(h["v"]) for h in hits}
-
-
 def exact_percentiles(df: DataFrame, column: str, probs: list[float]) -> tuple[int, dict[float, float | None]]:
     """Count of non-null values and the linearly interpolated percentile for each p."""
-    n = _values(df, column).count()
+    values = _values(df, column)
+    v = F.col("v")
+    power = F.floor(F.least(F.log2(F.abs(v)), F.lit(1024.0)))  # -1074 to 1023; 1024 for infinity
+    cells = _count_cells(values, F.signum(v) * (power + 1100))
+    n = sum(rows for *_, rows in cells)
     if n == 0:
         return 0, {p: None for p in probs}
-    ranks = set()
-    for p in probs:
-        pos = p * (n - 1)
-        ranks.update({math.floor(pos), math.ceil(pos)})
-    stats = order_statistics(df, column, sorted(ranks), n)
-    out = {}
-    for p in probs:
-        pos = p * (n - 1)
-        lo, hi = math.floor(pos), math.ceil(pos)
-        out[p] = stats[lo] + (pos - lo) * (stats[hi] - stats[lo])
-    return n, out
+    places = {p: (math.floor(p * (n - 1)), math.ceil(p * (n - 1))) for p in probs}
+    stats = _order_statistics(values, _spans_with(sorted({r for pair in places.values() for r in pair}), cells, 0))
+    return n, {p: stats[lo] + (p * (n - 1) - lo) * (stats[hi] - stats[lo]) for p, (lo, hi) in places.items()}
 
 
 def iqr_fences(df: DataFrame, column: str, k: float = 3.0) -> tuple[float | None, float | None]:

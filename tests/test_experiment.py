@@ -85,6 +85,25 @@ def test_exact_percentiles_match_numpy_on_skewed_data(spark):
         assert q[p] == pytest.approx(float(np.quantile(xs, p)), rel=1e-12, abs=1e-12)
 
 
+def test_exact_percentiles_of_extreme_values(spark):
+    from assay.operators.quantiles import exact_percentiles
+    inf = float("inf")
+    xs = sorted([-inf, -1e308, -1e-320, -5e-324, -0.0, 0.0, 5e-324, 1.0, 1.0000000000000002, 1.0000000000000004, 1e308, 1.7e308, inf])
+    df = spark.createDataFrame([(x,) for x in reversed(xs)], "v double")
+    n, q = exact_percentiles(df, "v", [i / 12 for i in (1, 2, 3, 6, 8, 9, 11)])
+    assert n == 13 and [q[i / 12] for i in (1, 2, 3, 6, 8, 9, 11)] == [xs[i] for i in (1, 2, 3, 6, 8, 9, 11)]
+
+
+def test_percentile_passes_share_few_counts(spark, monkeypatch):
+    from assay.operators import quantiles
+    sent = []
+    count_cells = quantiles._count_cells
+    monkeypatch.setattr(quantiles, "_count_cells", lambda *a: sent.append(count_cells(*a)) or sent[-1])
+    df = spark.range(400_000).selectExpr("exp(rand(3) * 20) v")
+    quantiles.exact_percentiles(df, "v", [0.5])
+    assert max(map(len, sent)) <= 2 * quantiles.CELLS
+
+
 def exact_percentiles_cached(df, probs):
     from assay.operators.quantiles import exact_percentiles
     return exact_percentiles(df.cache(), "v", probs)
