@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from assay.operators.features import population_stats
 from assay.operators.splits import stratified_split
 from assay.session import read_table, run_folder, shared_root
+from assay.sources.files import write_csv
 from assay.sources.models import check_signature, load_model, save_model, signature_of
 
 RAW_INPUT = ["gender", "age", "estimated_salary"]
 MODEL_INPUT = ["gender_male", "age_z", "salary_z"]
+STORED_SET = "gender_male boolean, age_z double, salary_z double, purchased int"
 SEED = 42
 
 
@@ -55,19 +57,25 @@ def prepare(audience: DataFrame) -> tuple[DataFrame, SQLTransformer]:
     return prepared, scaler
 
 
-def ads_data_prep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared ad data with split; writes train/test CSVs, the scaler and split counts."""
-    prepared, scaler = prepare(read_table(spark, data_dir, "ad_audience"))
+def store_sets(prepared_and_scaler: tuple[DataFrame, SQLTransformer]) -> str:
+    """Write prepared rows, train and test CSVs, the scaler and split counts; returns their folder."""
+    prepared, scaler = prepared_and_scaler
+    spark = prepared.sparkSession
     folder = run_folder(spark, "ads_data_prep")
-    prepared.write.mode("overwrite").parquet(f"{folder}/prepared")
+    prepared.write.parquet(f"{folder}/prepared")
     prepared = spark.read.parquet(f"{folder}/prepared")
     for part in ("train", "test"):
-        (prepared.where(F.col("split") == part).drop("user_id", "split")
-         .write.mode("overwrite").option("header", True).csv(f"{folder}/{part}_csv"))
+        write_csv(prepared.where(F.col("split") == part).drop("user_id", "split"), f"{folder}/{part}_csv")
     PipelineModel(stages=[scaler]).write().overwrite().save(f"{folder}/scaler")
     (prepared.groupBy("split", "purchased").agg(F.count("*").alias("rows"))
-     .write.mode("overwrite").parquet(f"{folder}/split_counts"))
-    return prepared
+     .write.parquet(f"{folder}/split_counts"))
+    return folder
+
+
+def ads_data_prep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared ad data with split; writes train/test CSVs, the scaler and split counts."""
+    folder = store_sets(prepare(read_table(spark, data_dir, "ad_audience")))
+    return spark.read.parquet(f"{folder}/prepared")
 
 
 def _candidates(n_train: int) -> list[tuple[str, object]]:
@@ -79,7 +87,7 @@ def _candidates(n_train: int) -> list[tuple[str, object]]:
     return [("logistic", logistic), ("gaussian_nb", bayes)]
 
 
-def _with_vector(df: DataFrame) -> DataFrame:
+def with_vector(df: DataFrame) -> DataFrame:
     numeric = df.withColumn("gender_male", F.col("gender_male").cast("double"))
     return VectorAssembler(inputCols=MODEL_INPUT, outputCol="features").transform(numeric)
 
@@ -98,16 +106,18 @@ def scores(pred: DataFrame) -> tuple[float | None, float | None]:
     return r["hit"] / r["n"], f1
 
 
-def purchase_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit logistic regression and Gaussian naive Bayes, score on test rows, pick the best F1."""
-    prepared = ads_data_prep(spark, data_dir).na.drop(subset=MODEL_INPUT)
-    data = _with_vector(prepared).cache()
-    train, test = data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
-    n_train = train.count()
-    folder = run_folder(spark, "purchase_model_training")
+def compare_models(train: DataFrame, test: DataFrame, folder: str) -> DataFrame:
+    """Fit both models on prepared training rows, score them on test rows and mark the best F1.
+
+    Rows with a null feature are left out. Each fitted model is saved under `folder` with its
+    input signature, and the run's parameters and metrics join the shared run table.
+    """
+    spark = train.sparkSession
+    train = with_vector(train.na.drop(subset=MODEL_INPUT)).cache()
+    test = with_vector(test.na.drop(subset=MODEL_INPUT)).cache()
     run_id = uuid.uuid4().hex[:12]
     results = []
-    for name, estimator in _candidates(n_train):
+    for name, estimator in _candidates(train.count()):
         try:
             model = estimator.fit(train)
             acc, f1 = scores(model.transform(test))
@@ -118,6 +128,8 @@ def purchase_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
             print(f"model {name} failed: {exc}")
         params = {} if model is None else {p.name: str(v) for p, v in model.extractParamMap().items()}
         results.append((name, acc, f1, params))
+    train.unpersist()
+    test.unpersist()
     best = None
     for i, (_, _, f1, _) in enumerate(results):
         if f1 and (best is None or f1 > results[best][2]):
@@ -132,6 +144,46 @@ def purchase_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "model string, accuracy double, f1 double, best boolean")
 
 
+def train_purchase_models(spark: SparkSession, data_dir: str) -> str:
+    """Prepare the ad data and compare both models; returns the folder with the stored sets, the
+    scaler, the fitted models and the comparison (`results`)."""
+    folder = store_sets(prepare(read_table(spark, data_dir, "ad_audience")))
+    prepared = spark.read.parquet(f"{folder}/prepared")
+    compare_models(prepared.where(F.col("split") == "train"), prepared.where(F.col("split") == "test"),
+                   folder).write.parquet(f"{folder}/results")
+    return folder
+
+
+def purchase_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit logistic regression and Gaussian naive Bayes, score on test rows, pick the best F1."""
+    return spark.read.parquet(f"{train_purchase_models(spark, data_dir)}/results")
+
+
+def read_stored_set(spark: SparkSession, path: str) -> DataFrame:
+    """A training or test set from its header-CSV files; any other header or value type is an error.
+
+    The rows are cached and counted here, so a bad file fails before anything is fitted.
+    """
+    stored = (spark.read.schema(STORED_SET).option("header", True).option("enforceSchema", False)
+              .option("mode", "FAILFAST").csv(path).cache())
+    stored.count()
+    return stored
+
+
+def train_from_folders(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
+    """Compare the purchase models using the stored sets alone; one row per model with both row counts."""
+    train, test = read_stored_set(spark, train_path), read_stored_set(spark, test_path)
+    result = compare_models(train, test, run_folder(spark, "train_from_stored_sets"))
+    return result.select("model", F.lit(train.count()).cast("bigint").alias("train_rows"),
+                         F.lit(test.count()).cast("bigint").alias("test_rows"), "accuracy", "f1", "best")
+
+
+def train_from_stored_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare and store the ad data as CSV, then train as a second task that sees only those files."""
+    folder = store_sets(prepare(read_table(spark, data_dir, "ad_audience")))
+    return train_from_folders(spark, f"{folder}/train_csv", f"{folder}/test_csv")
+
+
 def gaussian_nb_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class priors and per-class mean and population variance of each feature."""
     users = read_table(spark, data_dir, "ad_audience").distinct().na.drop(subset=["age", "estimated_salary"])

@@ -346,6 +346,51 @@ def promo_experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def sales_change(purchases: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per offered customer of an arm: volume in the experiment window minus the same dates a year
+    earlier, for the SKUs on offer to that customer and for its other SKUs (0 when nothing was bought)."""
+    now = F.col("order_date").between(F.lit(WINDOW_START), F.lit(WINDOW_END))
+    before = F.col("order_date").between(F.lit(BASELINE_START), F.lit(BASELINE_END))
+    bought = (purchases.where((now | before) & F.col("total_volume").isNotNull()).groupBy("poc_id", "sku")
+              .agg(F.sum(F.when(now, F.col("total_volume")).otherwise(-F.col("total_volume"))).alias("change")))
+    offered = offers.select("poc_id", "arm", "sku").distinct()
+    customers = offered.select("poc_id", "arm").distinct()
+    flagged = (customers.join(bought, "poc_id", "left")
+               .join(offered.withColumn("on_offer", F.lit(True)), ["poc_id", "arm", "sku"], "left"))
+    on_offer = F.coalesce(F.col("on_offer"), F.lit(False))
+    return flagged.groupBy("arm", "poc_id").agg(
+        F.coalesce(F.sum(F.when(on_offer, F.col("change"))), F.lit(0.0)).alias("offered"),
+        F.coalesce(F.sum(F.when(~on_offer, F.col("change"))), F.lit(0.0)).alias("other"))
+
+
+def promo_sales_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Did personalised offers sell more: the arms' difference in mean volume change per offered
+    customer, with its 95% interval, for SKUs on offer, other SKUs and both."""
+    offers = prepare_offers(read_table(spark, data_dir, "promo_offers"))
+    raw = read_table(spark, data_dir, "promo_purchases").where(
+        text_range("order_date", WINDOW_START, WINDOW_END, "yyyyMMdd")
+        | text_range("order_date", BASELINE_START, BASELINE_END, "yyyyMMdd"))
+    changes = sales_change(prepare_purchases(raw), offers)
+    per_kind = changes.select("arm", F.inline(F.array(
+        F.struct(F.lit("offered").alias("products"), F.col("offered").alias("change")),
+        F.struct(F.lit("other").alias("products"), F.col("other").alias("change")),
+        F.struct(F.lit("all").alias("products"), (F.col("offered") + F.col("other")).alias("change")))))
+
+    def of_arm(arm: int):
+        return F.when(F.col("arm") == arm, F.col("change"))
+
+    stats = per_kind.groupBy("products").agg(
+        F.avg(of_arm(0)).alias("control_change"), F.avg(of_arm(1)).alias("personalised_change"),
+        F.try_divide(F.var_samp(of_arm(0)), F.count(of_arm(0))).alias("e0"),
+        F.try_divide(F.var_samp(of_arm(1)), F.count(of_arm(1))).alias("e1"))
+    kinds = spark.createDataFrame([("offered",), ("other",), ("all",)], "products string")
+    lift = F.col("personalised_change") - F.col("control_change")
+    margin = 1.96 * F.sqrt(F.col("e0") + F.col("e1"))
+    return kinds.join(stats, "products", "left").select(
+        "products", "control_change", "personalised_change", lift.alias("lift"),
+        (lift - margin).alias("low"), (lift + margin).alias("high"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _PREPARED = """
@@ -491,3 +536,23 @@ w AS (SELECT n.metric, max(v) FILTER (WHERE arm = 1)::DOUBLE AS base_value,
       FROM names n LEFT JOIN l ON l.metric = n.metric GROUP BY n.metric)
 SELECT metric, base_value, other_value, (other_value - base_value) / nullif(base_value, 0) AS relative_difference FROM w
 """
+
+PROMO_SALES_LIFT_SQL = "WITH " + _PREPARED + """,
+bought AS (
+  SELECT poc_id, sku, sum(CASE WHEN order_date >= DATE '2025-01-01' THEN total_volume ELSE -total_volume END) AS change
+  FROM purchases WHERE order_date BETWEEN DATE '2025-12-01' AND DATE '2025-12-21'
+                    OR order_date BETWEEN DATE '2024-12-01' AND DATE '2024-12-21' GROUP BY ALL),
+kinds AS (SELECT unnest(['offered', 'other', 'all']) AS products),
+per AS (
+  SELECT k.products, c.arm, c.poc_id, coalesce(sum(b.change) FILTER (WHERE k.products = 'all' OR (k.products = 'offered')
+           = EXISTS (SELECT 1 FROM offers o WHERE o.poc_id = c.poc_id AND o.arm = c.arm AND o.sku = b.sku)), 0) AS change
+  FROM kinds k, (SELECT DISTINCT poc_id, arm FROM offers) c LEFT JOIN bought b ON b.poc_id = c.poc_id GROUP BY ALL),
+s AS (
+  SELECT products, avg(change) FILTER (WHERE arm = 0) AS control_change, avg(change) FILTER (WHERE arm = 1) AS personalised_change,
+         1.96 * sqrt(var_samp(change) FILTER (WHERE arm = 0) / count(*) FILTER (WHERE arm = 0)
+                     + var_samp(change) FILTER (WHERE arm = 1) / count(*) FILTER (WHERE arm = 1)) AS margin
+  FROM per GROUP BY products)
+SELECT k.products, control_change, personalised_change, personalised_change - control_change AS lift,
+       personalised_change - control_change - margin AS low, personalised_change - control_change + margin AS high
+FROM kinds k LEFT JOIN s USING (products)
+"""

@@ -90,3 +90,28 @@ def test_recommendations_of_small_baskets(spark):
     got = copurchase.recommend(baskets, spark.createDataFrame([(2,), (3,), (4,)], "customer long"), 2)
     assert {r.customer: r.recommendations for r in got.collect()} == {2: [6, 5], 3: [9]}
     assert copurchase.recommend(baskets.limit(0), baskets).count() == 0
+
+
+def test_recommendation_hits_match_a_plain_count(spark, sf001):
+    got = ac.segment_recommendation_hits(spark, sf001).toPandas()
+    lines = duck(sf001, """SELECT account_id AS poc, sku_id, try_strptime(invoice_date, '%Y%m%d') AS day FROM invoice_lines
+                           WHERE regexp_full_match(invoice_date, '[0-9]{8}')""").dropna()
+    later = lines.day >= lines.day.max().replace(day=1)
+    early = lines[~later].merge(got[["poc", "segment"]], on="poc")
+    for segment, rows in got.groupby("segment"):
+        counts = early[early.segment == segment].groupby("sku_id").size().reset_index(name="n")
+        best = counts.sort_values(["n", "sku_id"], ascending=[False, True]).sku_id.head(10).tolist()
+        for r in rows.itertuples():
+            mine = lines[later & (lines.poc == r.poc)].sku_id
+            assert list(r.recommendations) == best
+            assert (r.later_lines, r.hits) == (len(mine), mine.isin(best).sum())
+            assert np.isnan(r.hit_share) if not len(mine) else r.hit_share == r.hits / r.later_lines
+
+
+def test_recommendation_hits_small(spark):
+    segments = spark.createDataFrame([(1, 0), (2, 0), (3, 1)], "poc bigint, segment int")
+    lines = [(1, 7, "20250110"), (1, 8, "20250210"), (1, 7, "20250211"), (1, 7, "20250211"), (2, 9, "20250230"), (4, 7, "20250201")]
+    schema = "account_id bigint, sku_id bigint, invoice_date string"
+    rows = {r.poc: tuple(r)[2:] for r in ac.recommendation_hits(segments, spark.createDataFrame(lines, schema)).collect()}
+    assert rows == {1: ([7], 3, 2, 2 / 3), 2: ([7], 0, 0, None), 3: ([], 0, 0, None)}
+    assert all(r.recommendations == [] for r in ac.recommendation_hits(segments, spark.createDataFrame([], schema)).collect())

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from assay.plans import ads
 from assay.plans import training_log as tl
+from assay.streaming import audience_scoring as scoring
 from tests.helpers import assert_same, duck
 
 
@@ -88,3 +89,53 @@ def test_logistic_matches_newton(spark, sf001):
     est = ads._candidates(len(tr))[0][1].setLabelCol("purchased")
     m = est.fit(vec)
     assert np.allclose(m.coefficients.toArray(), w, atol=1e-5) and abs(m.intercept - b) < 1e-5
+
+
+def test_training_from_stored_sets(spark, sf001, tmp_path):
+    folder = ads.train_purchase_models(spark, sf001)
+    expected = {r.model: r for r in spark.read.parquet(f"{folder}/results").collect()}
+    # Other order and number of files, same result.
+    for part in ("train", "test"):
+        ads.read_stored_set(spark, f"{folder}/{part}_csv").orderBy("salary_z").repartition(5).write.option(
+            "header", True).csv(str(tmp_path / part))
+    got = ads.train_from_folders(spark, str(tmp_path / "train"), str(tmp_path / "test")).collect()
+    people = duck(sf001, "SELECT count(DISTINCT user_id) AS n FROM ad_audience").n[0]
+    for r in got:
+        assert r.accuracy == pytest.approx(expected[r.model].accuracy) and r.f1 == pytest.approx(expected[r.model].f1)
+        assert r.best == expected[r.model].best
+        assert (r.train_rows, r.test_rows) == (people - math.ceil(0.2 * people), math.ceil(0.2 * people))
+
+
+@pytest.mark.parametrize("text", [
+    "gender_male,age_z,purchased\ntrue,0.5,1\n",
+    "gender_male,age_z,salary_z,bought\ntrue,0.5,0.5,1\n",
+    "gender_male,age_z,salary_z,purchased\ntrue,young,0.5,1\n",
+    "gender_male,age_z,salary_z,purchased\ntrue,0.5,0.5,0.7\n"])
+def test_a_wrong_stored_set_is_refused(spark, tmp_path, text):
+    (tmp_path / "set.csv").write_text(text)
+    with pytest.raises(Exception):
+        ads.read_stored_set(spark, str(tmp_path / "set.csv"))
+
+
+def test_scoring_stream_can_be_cut_and_resumed(spark, sf001, tmp_path):
+    folder = ads.train_purchase_models(spark, sf001)
+    people = spark.read.parquet(f"{sf001}/ad_audience.parquet").distinct().orderBy("user_id").limit(300).collect()
+    landed, out = str(tmp_path / "landed"), str(tmp_path / "out")
+    # The second landing repeats some people of the first.
+    for part in (people[:180], people[120:]):
+        spark.createDataFrame(part, scoring.AUDIENCE_SCHEMA + ", purchased int").write.mode("append").parquet(landed)
+        scoring.start_scoring(spark, landed, folder, out).awaitTermination()
+    once = scoring.score_people(spark.read.parquet(landed).distinct(), folder)
+    assert sorted(scoring.read_scores(spark, out).collect()) == sorted(once.where("reason IS NULL").drop("reason").collect())
+    aside = spark.read.parquet(f"{out}/people").where("reason IS NOT NULL")
+    assert aside.count() == sum(p.age is None or p.estimated_salary is None for p in people) > 0
+    assert aside.where("probability IS NOT NULL OR prediction IS NOT NULL").isEmpty()
+
+
+def test_streamed_scores_recognise_buyers(spark, sf001):
+    got = scoring.audience_scoring_stream(spark, sf001).toPandas()
+    raw = duck(sf001, "SELECT DISTINCT * FROM ad_audience WHERE age IS NOT NULL AND estimated_salary IS NOT NULL")
+    m = got.merge(raw, on="user_id")
+    assert len(m) == len(got) == len(raw)
+    hits = ((m.prediction == 1) & (m.purchased == 1)).sum()
+    assert 2 * hits / ((m.prediction == 1).sum() + (m.purchased == 1).sum()) > 0.5

@@ -1,4 +1,4 @@
-from assay.sources.files import read_corpus, read_csv, write_csv
+from assay.sources.files import read_corpus, read_csv, write_corpus, write_csv
 
 
 def test_csv_round_trip(spark, tmp_path):
@@ -16,3 +16,11 @@ def test_corpus_labels_from_folders(spark, tmp_path):
             (tmp_path / label / f"{i}.txt").write_text(t, encoding="utf-8")
     rows = sorted((r.label, r.text) for r in read_corpus(spark, str(tmp_path)).collect())
     assert rows == [("sci", "b"), ("sci", "átomo\nline two"), ("sport", "goal")]
+
+
+def test_corpus_round_trip(spark, tmp_path):
+    # Texts made up for the test: an empty one, mixed line ends, no final newline.
+    rows = [("a/1.txt", ""), ("a/2.txt", "x\r\ny\rz\n\n"), ("b c/3.txt", "ñ end")]
+    write_corpus(spark.createDataFrame(rows, "file string, text string").repartition(3), str(tmp_path / "corpus"))
+    back = read_corpus(spark, str(tmp_path / "corpus")).collect()
+    assert sorted((r.label, r.text) for r in back) == [("a", ""), ("a", "x\r\ny\rz\n\n"), ("b c", "ñ end")]

@@ -212,3 +212,18 @@ def test_sentence_translation_matches_a_plain_computation(spark, sf001):
     want = {ln: (text, " ".join(word[best[s][1]] for s in ss if s in best), " ".join(word[f] for f in fs))
             for ln, text, ss, fs in list(zip(pairs.line_no, pairs.source, source, target))[n_train:]}
     assert got == want
+
+
+def test_similar_words_both_ways(spark):
+    rng = np.random.default_rng(3)
+    words = [f"w{i:02d}" for i in range(30)]
+    m = rng.normal(size=(30, 6)).astype("float32")
+    vectors = spark.createDataFrame([(w, v.tolist()) for w, v in zip(words, m)], "word string, vector array<float>")
+    asked = spark.createDataFrame([("w03",), ("w03",), ("W04",), ("w05 ",), ("w07",)], "word string")
+    got = vc.similar_words(vectors, asked, 10).toPandas().sort_values("rank")
+    u = m.astype(float) / np.linalg.norm(m.astype(float), axis=1, keepdims=True)
+    assert set(got.word) == {"w03", "w07"} and len(got) == 40
+    for (word, direction), g in got.groupby(["word", "direction"]):
+        cos = u @ u[words.index(word)]
+        order = [words[i] for i in np.argsort(-cos if direction == "most" else cos) if words[i] != word]
+        assert g.neighbour.tolist() == order[:10]
