@@ -176,7 +176,8 @@ def test_approximate_neighbours_do_not_depend_on_partitions(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     for n in ("3", "40"):
         spark.conf.set("spark.sql.shuffle.partitions", n)
-        found.append({(r.word, r.neighbour) for r in approx_neighbours(vectors).collect()})
+        # Small blocks: before the lists improve, a word has met about a quarter of the others.
+        found.append({(r.word, r.neighbour) for r in approx_neighbours(vectors, block=32).collect()})
     spark.conf.set("spark.sql.shuffle.partitions", before)
     assert found[0] == found[1] and len(found[0]) == len(exact)
     assert len(found[0] & exact) >= 0.9 * len(exact)
