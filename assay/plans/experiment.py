@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from assay.functions.dates import strict_date, text_range
 from assay.operators import quantiles
 from assay.operators.bootstrap import resampled_sums
+from assay.operators.ranking import global_rank
 from assay.session import read_table, run_folder
 
 WINDOW_START = dt.date(2025, 12, 1)
@@ -346,6 +347,38 @@ def promo_experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def customer_tiers(purchases: DataFrame, offers: DataFrame) -> DataFrame:
+    """(poc_id, tier): thirds of the offered customers by volume bought before the experiment."""
+    size = (purchases.where(F.col("order_date") < F.lit(WINDOW_START)).groupBy("poc_id")
+            .agg(F.sum("total_volume").alias("size")))
+    customers = (offers.select("poc_id").distinct().join(size, "poc_id", "left")
+                 .select("poc_id", F.round(F.coalesce("size", F.lit(0.0)), 9).alias("size")).cache())
+    n, place = customers.count(), 3 * (F.col("place") - 1)
+    return global_rank(customers, [F.col("size"), F.col("poc_id")], "place").select(
+        "poc_id", F.when(place < n, "low").when(place < 2 * n, "medium").otherwise("high").alias("tier"))
+
+
+def redemption_by_customer_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redemption rates and redeemed volume per arm for small, medium and large buyers."""
+    offers, purchases = _inputs(spark, data_dir)
+    volume = F.when(F.col("redeemed"), F.col("total_volume"))
+    used = attribute_sales(purchases, offers).groupBy("poc_id", "arm").agg(
+        F.max("redeemed").alias("redeemed"), F.max("qualified").alias("qualified"),
+        F.sum(volume).alias("volume"), F.count(volume).alias("volumes"))
+    per = (offers.select("poc_id", "arm").distinct().join(used, ["poc_id", "arm"], "left")
+           .join(customer_tiers(purchases, offers), "poc_id").groupBy("tier", "arm").agg(
+               F.count("*").alias("offered_customers"), F.count_if("redeemed").alias("redeemed_customers"),
+               F.count_if("qualified").alias("qualified_customers"), F.sum("volume").alias("redeemed_total"),
+               F.sum("volumes").alias("volumes")))
+    grid = spark.createDataFrame([(t, a) for t in ("low", "medium", "high") for a in sorted(ARM_LABELS.values())],
+                                 "tier string, arm int")
+    counts = ["offered_customers", "redeemed_customers", "qualified_customers"]
+    return grid.join(per, ["tier", "arm"], "left").na.fill(0, counts).select(
+        "tier", "arm", *counts, F.try_divide("redeemed_customers", "offered_customers").alias("simple_rate"),
+        F.try_divide("qualified_customers", "offered_customers").alias("real_rate"),
+        F.try_divide("redeemed_total", "volumes").alias("redeemed_mean"), "redeemed_total")
+
+
 def sales_change(purchases: DataFrame, offers: DataFrame) -> DataFrame:
     """Per offered customer of an arm: volume in the experiment window minus the same dates a year
     earlier, for the SKUs on offer to that customer and for its other SKUs (0 when nothing was bought)."""
@@ -556,3 +589,21 @@ SELECT k.products, control_change, personalised_change, personalised_change - co
        personalised_change - control_change - margin AS low, personalised_change - control_change + margin AS high
 FROM kinds k LEFT JOIN s USING (products)
 """
+
+REDEMPTION_BY_CUSTOMER_SIZE_SQL = "WITH " + _PREPARED + """,
+size AS (SELECT o.poc_id, round(coalesce(sum(p.total_volume), 0), 9) AS size
+         FROM (SELECT DISTINCT poc_id FROM offers) o
+         LEFT JOIN purchases p ON p.poc_id = o.poc_id AND p.order_date < DATE '2025-12-01' GROUP BY o.poc_id),
+tiers AS (SELECT poc_id, CASE (3 * (row_number() OVER (ORDER BY size, poc_id) - 1)) // (count(*) OVER ())
+                           WHEN 0 THEN 'low' WHEN 1 THEN 'medium' ELSE 'high' END AS tier FROM size),
+offered AS (SELECT tier, arm, count(DISTINCT poc_id) AS n FROM offers JOIN tiers USING (poc_id) GROUP BY ALL),
+sold AS (SELECT tier, arm, count(DISTINCT poc_id) FILTER (WHERE redeemed) AS redeemed,
+                count(DISTINCT poc_id) FILTER (WHERE qualified) AS qualified,
+                avg(total_volume) FILTER (WHERE redeemed) AS mean, sum(total_volume) FILTER (WHERE redeemed) AS total
+         FROM pairs JOIN tiers USING (poc_id) GROUP BY ALL)
+SELECT t.tier, a.arm, coalesce(n, 0)::BIGINT AS offered_customers, coalesce(redeemed, 0)::BIGINT AS redeemed_customers,
+       coalesce(qualified, 0)::BIGINT AS qualified_customers, coalesce(redeemed, 0) / nullif(n, 0) AS simple_rate,
+       coalesce(qualified, 0) / nullif(n, 0) AS real_rate, mean AS redeemed_mean, total AS redeemed_total
+FROM (VALUES ('low'), ('medium'), ('high')) t(tier), (VALUES (0), (1)) a(arm)
+LEFT JOIN offered o ON o.tier = t.tier AND o.arm = a.arm LEFT JOIN sold s ON s.tier = t.tier AND s.arm = a.arm
+"""

@@ -18,6 +18,7 @@ ORACLES = [
     (ex.offer_balance, ex.OFFER_BALANCE_SQL),
     (ex.promo_experiment_report, ex.PROMO_EXPERIMENT_REPORT_SQL),
     (ex.promo_sales_lift, ex.PROMO_SALES_LIFT_SQL),
+    (ex.redemption_by_customer_size, ex.REDEMPTION_BY_CUSTOMER_SIZE_SQL),
     (pp.purchase_describe, pp.PURCHASE_DESCRIBE_SQL),
     (pp.volume_histogram, pp.VOLUME_HISTOGRAM_SQL),
     (pp.purchase_box_stats, pp.PURCHASE_BOX_STATS_SQL),
