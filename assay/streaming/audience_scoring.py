@@ -43,8 +43,12 @@ def score_people(people: DataFrame, model_folder: str) -> DataFrame:
 
 def start_scoring(spark: SparkSession, people_dir: str, model_folder: str, out: str, file_glob: str = "*.parquet",
                   available_now: bool = True) -> StreamingQuery:
-    """Score the people in files landed in `people_dir` into Parquet under `out`, repeated people once."""
-    people = (spark.readStream.schema(AUDIENCE_SCHEMA).option("pathGlobFilter", file_glob).parquet(people_dir)
+    """Score the people landed in `people_dir` into Parquet under `out`, repeated people once.
+
+    What matches `file_glob` can be files or folders of files, as Spark writes a table.
+    """
+    # A stream reads a single file only if its path is a pattern, so the name is put in braces.
+    people = (spark.readStream.schema(AUDIENCE_SCHEMA).parquet(f"{people_dir.rstrip('/')}/{{{file_glob}}}")
               .dropDuplicates(["user_id"]))
     writer = (score_people(people, model_folder).writeStream.format("parquet").option("path", f"{out}/people")
               .option("checkpointLocation", f"{out}/checkpoint"))

@@ -139,3 +139,10 @@ def test_streamed_scores_recognise_buyers(spark, sf001):
     assert len(m) == len(got) == len(raw)
     hits = ((m.prediction == 1) & (m.purchased == 1)).sum()
     assert 2 * hits / ((m.prediction == 1).sum() + (m.purchased == 1).sum()) > 0.5
+
+
+def test_an_audience_stored_in_several_files_is_scored(spark, sf001, tmp_path):
+    people = spark.read.parquet(f"{sf001}/ad_audience.parquet")
+    people.repartition(3).write.parquet(str(tmp_path / "ad_audience.parquet"))
+    got = scoring.audience_scoring_stream(spark, str(tmp_path))
+    assert got.count() == people.where("age IS NOT NULL AND estimated_salary IS NOT NULL").select("user_id").distinct().count()
