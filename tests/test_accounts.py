@@ -92,6 +92,14 @@ def test_recommendations_of_small_baskets(spark):
     assert copurchase.recommend(baskets.limit(0), baskets).count() == 0
 
 
+def test_shares_are_stored_once_for_all_customers(spark, capsys):
+    baskets = spark.createDataFrame([(c, i) for c in range(40) for i in (c % 5, 9)], "customer long, item long")
+    found = copurchase.recommend(baskets, baskets.select("customer").distinct(), 2, 10)
+    found.explain()
+    assert "explode" not in capsys.readouterr().out  # no copy of the shares for each group of customers
+    assert {tuple(r.recommendations) for r in found.collect()} == {(9, c) for c in range(5)}
+
+
 def test_recommendation_hits_match_a_plain_count(spark, sf001):
     got = ac.segment_recommendation_hits(spark, sf001).toPandas()
     lines = duck(sf001, """SELECT account_id AS poc, sku_id, try_strptime(invoice_date, '%Y%m%d') AS day FROM invoice_lines
