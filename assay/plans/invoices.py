@@ -15,6 +15,8 @@ from assay.functions.dates import strict_date
 from assay.operators.ranking import global_rank
 from assay.session import read_table, run_folder
 
+LINES_PER_TASK = 1_000_000
+
 
 def validate_invoice_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean lines, quarantine). Bad or null dates, then null cases, are quarantined;
@@ -25,7 +27,11 @@ def validate_invoice_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
               .when(F.col("items_phys_cases").isNull(), F.lit("null_cases")))
     flagged = typed.withColumn("reason", reason)
     quarantine = flagged.where(F.col("reason").isNotNull()).select("row_index", "reason")
+    # Few lines repeat, so grouping whole input files before the shuffle would only fill memory. The lines
+    # are dealt out first, to as many tasks as keep each task's groups few.
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, -(-raw.count() // LINES_PER_TASK))
     clean = (flagged.where(F.col("reason").isNull())
+             .repartition(tasks, "account_id", "sku_id", "invoice_date")
              .groupBy("account_id", "sku_id", "invoice_date", "items_phys_cases")
              .agg(F.min("row_index").alias("row_index"))
              .select("row_index", "account_id", "sku_id", "invoice_date", "items_phys_cases"))

@@ -123,3 +123,12 @@ def test_recommendation_hits_small(spark):
     rows = {r.poc: tuple(r)[2:] for r in ac.recommendation_hits(segments, spark.createDataFrame(lines, schema)).collect()}
     assert rows == {1: ([7], 3, 2, 2 / 3), 2: ([7], 0, 0, None), 3: ([], 0, 0, None)}
     assert all(r.recommendations == [] for r in ac.recommendation_hits(segments, spark.createDataFrame([], schema)).collect())
+
+
+def test_invoice_lines_are_grouped_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(inv, "LINES_PER_TASK", 10)
+    rows = [(i, i // 2 % 90, 1, "20250102", 2.0) for i in range(200)]
+    raw = spark.createDataFrame(rows, "row_index long, account_id long, sku_id long, invoice_date string, items_phys_cases double")
+    clean, _ = inv.validate_invoice_lines(raw)
+    assert clean.rdd.getNumPartitions() == 20
+    assert sorted(r.row_index for r in clean.collect()) == list(range(0, 180, 2))
