@@ -25,6 +25,18 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).csv(path)
 
 
+def files_by_folder(filesystem, top: str) -> Iterator[list[str]]:
+    """Paths of the files in `top` and in each folder below it, one list per folder, so that the names of a
+    large corpus are never all in memory. Names that start with `.` or `_` are left out."""
+    from pyarrow import fs
+
+    waiting = [top]
+    while waiting:
+        found = filesystem.get_file_info(fs.FileSelector(waiting.pop()))
+        waiting += [f.path for f in found if f.type == fs.FileType.Directory]
+        yield [f.path for f in found if f.is_file and f.base_name[0] not in "._"]
+
+
 def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """One row per UTF-8 file under `folder`: (path, label, text), with the path below `folder` and as
     label the name of the file's parent folder (for corpora stored as one folder per class).
@@ -40,9 +52,8 @@ def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
         filesystem, base = fs.FileSystem.from_uri(root)
         for pdf in batches:
             for below in pdf["path"]:
-                found = filesystem.get_file_info(fs.FileSelector(f"{base}/{below}".rstrip("/"), recursive=True))
-                names = [f.path[len(base):].lstrip("/") for f in found if f.is_file and f.base_name[0] not in "._"]
-                yield pd.DataFrame({"path": names}, dtype=object)
+                for found in files_by_folder(filesystem, f"{base}/{below}".rstrip("/")):
+                    yield pd.DataFrame({"path": [path[len(base):].lstrip("/") for path in found]}, dtype=object)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs

@@ -1,4 +1,6 @@
-from assay.sources.files import read_corpus, read_csv, write_corpus, write_csv
+from pyarrow import fs
+
+from assay.sources.files import files_by_folder, read_corpus, read_csv, write_corpus, write_csv
 
 
 def test_csv_round_trip(spark, tmp_path):
@@ -24,3 +26,11 @@ def test_corpus_round_trip(spark, tmp_path):
     write_corpus(spark.createDataFrame(rows, "file string, text string").repartition(3), str(tmp_path / "corpus"))
     back = read_corpus(spark, str(tmp_path / "corpus")).collect()
     assert sorted((r.label, r.text) for r in back) == [("a", ""), ("a", "x\r\ny\rz\n\n"), ("b c", "ñ end")]
+
+
+def test_corpus_files_are_listed_folder_by_folder(tmp_path):
+    for name in ("a/1.txt", "a/2.txt", "b/deep/3.txt", "b/_hidden", "4.txt"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("made up")
+    lists = [sorted(path[len(str(tmp_path)) + 1:] for path in found) for found in files_by_folder(fs.LocalFileSystem(), str(tmp_path))]
+    assert sorted(lists) == [[], ["4.txt"], ["a/1.txt", "a/2.txt"], ["b/deep/3.txt"]]
