@@ -148,3 +148,13 @@ def test_risk_class_passes_a_price_of_zero(spark):
     rows = [("a", dt.date(2024, 1, d), p) for d, p in ((1, 0.0), (2, 5.0), (3, 1.0))]
     got = risk_classes(spark.createDataFrame(rows, "coin_id string, day date, price double")).collect()
     assert [(r.coin_id, round(r.worst_drop, 9), r.risk) for r in got] == [("a", -0.8, "High Risk")]
+
+
+def test_snapshot_files_are_dealt_to_tasks_by_number(spark, tmp_path, monkeypatch):
+    from assay.sources import snapshot_files
+    monkeypatch.setattr(snapshot_files, "FILES_PER_TASK", 10)
+    rows = [("coin", dt.date(2025, 1, 1) + dt.timedelta(days=i), '{"usd": 1.50}') for i in range(200)]
+    prices = spark.createDataFrame(rows, "coin_id string, day date, payload string").coalesce(1)
+    written = snapshot_files.write_snapshot_files(prices, str(tmp_path))
+    assert written.rdd.getNumPartitions() == 20
+    assert {r.file_name for r in written.collect()} == {f.name for f in tmp_path.glob("*.json")} and written.count() == 200
