@@ -7,6 +7,9 @@
    A block of any size is spread over tasks of at most about 2 * CHUNK documents: every task gets
    one chunk and the block's first chunk. Documents outside the largest component found so far are
    then compared with every other chunk, so no link between two components is missed.
+
+Tables with a row for each document, set or block are joined by sorting and merging. Spark would broadcast
+them while they are just small enough, and dozens of such broadcasts fill the driver.
 """
 
 from __future__ import annotations
@@ -111,9 +114,9 @@ def _links_in_blocks(docs: DataFrame, blocks: DataFrame, k: int, percent: int, c
     The texts of blocks are written once to the shared folder, so both comparisons read only them.
     """
     sizes = blocks.groupBy("block").agg(F.ceil(F.count("*") / chunk).cast("int").alias("chunks"))
-    placed = blocks.join(sizes, "block").withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")).checkpoint()
+    placed = blocks.join(sizes.hint("merge"), "block").withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")).checkpoint()
     folder = run_folder(docs.sparkSession, "near_copies")
-    docs.select(F.col("doc_id").cast("long"), "text").join(placed, "doc_id").write.parquet(folder)
+    docs.select(F.col("doc_id").cast("long"), "text").join(placed.hint("merge"), "doc_id").write.parquet(folder)
     texts = docs.sparkSession.read.parquet(folder)
     to_all = F.when(F.col("chunks") == 1, F.array(F.lit(0))).when(
         F.col("chunk") == 0, F.sequence(F.lit(1), F.col("chunks") - 1)).otherwise(F.array("chunk"))
@@ -125,7 +128,7 @@ def _links_in_blocks(docs: DataFrame, blocks: DataFrame, k: int, percent: int, c
     if split.isEmpty():
         return links
     found = connected_components(links).select(F.col("node").alias("doc_id"), "component")
-    split = split.join(found, "doc_id", "left").withColumn("known", F.coalesce("component", "doc_id")).drop("component").checkpoint()
+    split = split.join(found.hint("merge"), "doc_id", "left").withColumn("known", F.coalesce("component", "doc_id")).drop("component").checkpoint()
     largest = (split.groupBy("block", "known").agg(F.count("*").alias("n"))
                .groupBy("block").agg(F.max(F.struct("n", "known"))["known"].alias("largest")))
     rest = split.join(largest, "block").where("known <> largest").drop("largest")
@@ -137,7 +140,7 @@ def _links_in_blocks(docs: DataFrame, blocks: DataFrame, k: int, percent: int, c
     every_part = split.join(parts, "block").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("task", F.col("chunk"))
     columns = ["block", "task", "part", "doc_id", "known"]
     second = every_chunk.select(*columns).unionByName(every_part.select(*columns)).distinct()
-    second = second.join(texts.where("chunks > 1").select("doc_id", "text"), "doc_id")
+    second = second.hint("merge").join(texts.where("chunks > 1").select("doc_id", "text"), "doc_id")
     return links.unionByName(_find_links(second, ["block", "task", "part"], k, percent)).checkpoint()
 
 
@@ -153,15 +156,15 @@ def near_copy_groups(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT,
     signed = _signatures(docs, k, percent).checkpoint()
     filled = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first"))
-    members = filled.select("doc_id", "set_a", "set_b", "bands").join(sets, ["set_a", "set_b"])
+    members = filled.select("doc_id", "set_a", "set_b", "bands").join(sets.hint("merge"), ["set_a", "set_b"])
     bands = members.where("doc_id = first").select("doc_id", F.explode("bands").alias("band"))
     hubs = bands.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("top")).where("b < top").select("band", "b")
-    near = bands.join(hubs, "band").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
+    near = bands.join(hubs.hint("merge"), "band").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
     blocks = connected_components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("block"))
     links = _links_in_blocks(docs, blocks, k, percent, chunk)
     equal = members.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     found = connected_components(links.unionByName(equal)).select(F.col("node").alias("doc_id"), "component")
-    return signed.select("doc_id", "n_shingles").join(found, "doc_id", "left").select(
+    return signed.select("doc_id", "n_shingles").join(found.hint("merge"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
@@ -179,4 +182,4 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     keyed = with_keys(docs)
     groups = near_copy_groups(keyed.select(F.col("key").alias("doc_id"), "row.text"), STAGE_SHINGLE, STAGE_PERCENT)
     copies = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("key"))
-    return keyed.join(copies, "key", "left_anti").select("row.*")
+    return keyed.join(copies.hint("merge"), "key", "left_anti").select("row.*")
