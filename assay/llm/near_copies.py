@@ -9,7 +9,8 @@
    then compared with every other chunk, so no link between two components is missed.
 
 Tables with a row for each document, set or block are joined by sorting and merging. Spark would broadcast
-them while they are just small enough, and dozens of such broadcasts fill the driver.
+them while they are just small enough, and dozens of such broadcasts fill the driver. Only the two joins
+with whole texts are left to Spark, as a broadcast there saves shuffling all texts.
 """
 
 from __future__ import annotations
@@ -116,7 +117,7 @@ def _links_in_blocks(docs: DataFrame, blocks: DataFrame, k: int, percent: int, c
     sizes = blocks.groupBy("block").agg(F.ceil(F.count("*") / chunk).cast("int").alias("chunks"))
     placed = blocks.join(sizes.hint("merge"), "block").withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")).checkpoint()
     folder = run_folder(docs.sparkSession, "near_copies")
-    docs.select(F.col("doc_id").cast("long"), "text").join(placed.hint("merge"), "doc_id").write.parquet(folder)
+    docs.select(F.col("doc_id").cast("long"), "text").join(placed, "doc_id").write.parquet(folder)
     texts = docs.sparkSession.read.parquet(folder)
     to_all = F.when(F.col("chunks") == 1, F.array(F.lit(0))).when(
         F.col("chunk") == 0, F.sequence(F.lit(1), F.col("chunks") - 1)).otherwise(F.array("chunk"))
@@ -182,4 +183,4 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     keyed = with_keys(docs)
     groups = near_copy_groups(keyed.select(F.col("key").alias("doc_id"), "row.text"), STAGE_SHINGLE, STAGE_PERCENT)
     copies = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("key"))
-    return keyed.join(copies.hint("merge"), "key", "left_anti").select("row.*")
+    return keyed.join(copies, "key", "left_anti").select("row.*")
