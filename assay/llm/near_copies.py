@@ -9,8 +9,8 @@
    then compared with every other chunk, so no link between two components is missed.
 
 Tables with a row for each document, set or block are joined by sorting and merging. Spark would broadcast
-them while they are just small enough, and dozens of such broadcasts fill the driver. Only the two joins
-with whole texts are left to Spark, as a broadcast there saves shuffling all texts.
+them while they are just small enough, and dozens of such broadcasts fill the driver. Only the last join
+and those with whole texts are left to Spark, as a broadcast there saves shuffling all texts.
 """
 
 from __future__ import annotations
@@ -165,7 +165,7 @@ def near_copy_groups(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT,
     links = _links_in_blocks(docs, blocks, k, percent, chunk)
     equal = members.where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     found = connected_components(links.unionByName(equal)).select(F.col("node").alias("doc_id"), "component")
-    return signed.select("doc_id", "n_shingles").join(found.hint("merge"), "doc_id", "left").select(
+    return signed.select("doc_id", "n_shingles").join(found, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
