@@ -228,3 +228,10 @@ def test_similar_words_both_ways(spark):
         cos = u @ u[words.index(word)]
         order = [words[i] for i in np.argsort(-cos if direction == "most" else cos) if words[i] != word]
         assert g.neighbour.tolist() == order[:10]
+
+
+def test_long_books_are_trained_in_more_partitions(spark, monkeypatch):
+    chunks = spark.createDataFrame([(["a"] * 100,)] * 50, "tokens array<string>")
+    assert vc.training_partitions(chunks) == 8
+    monkeypatch.setattr(vc, "W2V_TOKENS", 300)
+    assert vc.training_partitions(chunks) == 17
